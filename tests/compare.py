@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,6 +30,8 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return v
+    if isinstance(v, pd.Timestamp) and v.tz is not None:
+        return v.tz_convert(None)
     try:
         if pd.isna(v):
             return None
@@ -69,6 +72,8 @@ def frames_match(got: pd.DataFrame, want: pd.DataFrame, keys: list[str],
                 ok = x is None and y is None
             elif isinstance(x, (float, np.floating)) or isinstance(y, (float, np.floating)):
                 ok = math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol)
+            elif isinstance(x, (datetime.date, pd.Timestamp)) or isinstance(y, (datetime.date, pd.Timestamp)):
+                ok = pd.Timestamp(x) == pd.Timestamp(y)
             else:
                 ok = x == y or str(x) == str(y)
             if not ok:
