@@ -21,11 +21,17 @@ from marketspark.operators.cross_market import (
 from marketspark.operators.indicators import per_ticker_features
 
 
-def build_features(bars: DataFrame, check_series: bool = True) -> DataFrame:
-    """Bars plus all 35 feature and label columns, in the table's column order."""
+def build_features(bars: DataFrame, check_series: bool = True,
+                   tickers: DataFrame | None = None) -> DataFrame:
+    """Bars plus all 35 feature and label columns, in the table's column order.
+
+    With ``tickers`` (a one-column ``Ticker`` table) only those tickers' rows
+    are returned; the calendar and cross-market features still use every bar.
+    """
     if check_series:
         require_series(bars)
-    per_ticker = per_ticker_features(bars)
+    own = bars if tickers is None else bars.join(tickers, "Ticker", "left_semi")
+    per_ticker = per_ticker_features(own)
     cross = default_cross_features(bars)
     out = attach_by_date(per_ticker, cross)
     return out.select(*schemas.BAR_COLUMNS, *schemas.FEATURE_COLUMNS)
