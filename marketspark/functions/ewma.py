@@ -51,6 +51,12 @@ def block_rows(spans) -> int:
     return rows
 
 
+def min_block_rows(spans) -> int:
+    """The fewest rows per block for which dropped blocks weigh below exp(-40)."""
+    rates = [-math.log(decay(s)) for s in spans if decay(s) > 0]
+    return math.ceil(max(_DROP_LOG / r for r in rates)) if rates else 1
+
+
 def add_ewmas(df: DataFrame, specs: list[tuple[str, str, float]], key: str = "Ticker",
               index: str = "_i", rows: int | None = None,
               keep_blocks: bool = False) -> DataFrame:
@@ -63,7 +69,10 @@ def add_ewmas(df: DataFrame, specs: list[tuple[str, str, float]], key: str = "Ti
     """
     if not specs:
         return df
-    rows = rows or block_rows([s for _, _, s in specs])
+    need = block_rows([s for _, _, s in specs])
+    rows = rows or need
+    if rows < min_block_rows([s for _, _, s in specs]):
+        raise ValueError(f"{rows} rows per block are too few for spans {[s for _, _, s in specs]}")
     blk, off = "_ewm_b", "_ewm_j"
     if blk not in df.columns:
         df = (df.withColumn(blk, F.floor(F.col(index) / rows))

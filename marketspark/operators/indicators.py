@@ -14,6 +14,8 @@ tickers, and every ticker is an independent partition key.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,26 @@ from marketspark.functions.columns import (
 )
 from marketspark.functions.ewma import add_ewmas, block_rows
 
-# Default windows of the feature set.
-RETURN_LAGS = (5, 21)
-VOLATILITY_ROWS = (10, 30)
-SMA_ROWS = (20, 50, 200)
-EMA_SPANS = (20, 50)
-RSI_ROWS = 14
-MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
-BOLLINGER_ROWS, BOLLINGER_K = 20, 2.0
-HORIZONS = (1, 5, 21)
-VOLATILITY_HORIZONS = (5, 21)
+@dataclass(frozen=True)
+class Windows:
+    """Window lengths (rows) and spans of the feature set; defaults are the
+    standard set. Column names follow the lengths (``sma_20``, ``ema_50`` ...)."""
+
+    return_lags: tuple[int, ...] = (5, 21)
+    volatility: tuple[int, ...] = (10, 30)
+    sma: tuple[int, ...] = (20, 50, 200)
+    ema: tuple[int, ...] = (20, 50)
+    rsi: int = 14
+    macd_fast: int = 12
+    macd_slow: int = 26
+    macd_signal: int = 9
+    bollinger: int = 20
+    bollinger_k: float = 2.0
+    horizons: tuple[int, ...] = (1, 5, 21)
+    volatility_horizons: tuple[int, ...] = (5, 21)
+
+
+DEFAULT_WINDOWS = Windows()
 
 
 def calendar_parts(df: DataFrame, date: str = "Date") -> DataFrame:
@@ -46,7 +58,8 @@ def calendar_parts(df: DataFrame, date: str = "Date") -> DataFrame:
 
 
 def per_ticker_features(bars: DataFrame, key: str = "Ticker", order: str = "Date",
-                        close: str = "Close", unknown_label_null: bool = False) -> DataFrame:
+                        close: str = "Close", unknown_label_null: bool = False,
+                        windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Add the 20 per-ticker indicator columns and the 8 forward labels.
 
     Stages (each a window over the same Ticker partition, no new exchange):
@@ -72,13 +85,13 @@ def per_ticker_features(bars: DataFrame, key: str = "Ticker", order: str = "Date
         "log_return": safe_ln(F.try_divide(x, prev)),
         "_d": x - prev,
     }
-    for n in SMA_ROWS:
+    for n in windows.sma:
         stage1[f"sma_{n}"] = full_window(F.avg, x, w, n)
-    boll_mean = full_window(F.avg, x, w, BOLLINGER_ROWS)
-    boll_sd = full_window(F.stddev_samp, x, w, BOLLINGER_ROWS)
-    stage1["bollinger_upper"] = finite(boll_mean + BOLLINGER_K * boll_sd)
-    stage1["bollinger_lower"] = finite(boll_mean - BOLLINGER_K * boll_sd)
-    for h in HORIZONS:
+    boll_mean = full_window(F.avg, x, w, windows.bollinger)
+    boll_sd = full_window(F.stddev_samp, x, w, windows.bollinger)
+    stage1["bollinger_upper"] = finite(boll_mean + windows.bollinger_k * boll_sd)
+    stage1["bollinger_lower"] = finite(boll_mean - windows.bollinger_k * boll_sd)
+    for h in windows.horizons:
         ahead = F.lead(x, h).over(w)
         greater = (ahead > x).cast("int")
         stage1[f"target_{h}d"] = greater if unknown_label_null else F.coalesce(greater, F.lit(0))
@@ -89,7 +102,7 @@ def per_ticker_features(bars: DataFrame, key: str = "Ticker", order: str = "Date
     f = F.col("_f")
     d = F.col("_d")
     stage2 = {"return": ratio_change(f, F.lag(f, 1).over(w))}
-    for n in RETURN_LAGS:
+    for n in windows.return_lags:
         stage2[f"return_{n}d"] = ratio_change(f, F.lag(f, n).over(w))
     stage2["_gain"] = F.when(d.isNotNull(), F.greatest(d, F.lit(0.0)))
     stage2["_loss"] = F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0)))
@@ -98,13 +111,13 @@ def per_ticker_features(bars: DataFrame, key: str = "Ticker", order: str = "Date
     # stage 3
     r = F.col("return")
     stage3 = {}
-    for n in VOLATILITY_ROWS:
+    for n in windows.volatility:
         stage3[f"volatility_{n}d"] = full_window(F.stddev_samp, r, w, n)
     stage3["cum_return"] = finite(F.when(r.isNotNull(), F.product(F.lit(1.0) + r).over(cumulative(w))))
-    gain = full_window(F.avg, F.col("_gain"), w, RSI_ROWS)
-    loss = full_window(F.avg, F.col("_loss"), w, RSI_ROWS)
+    gain = full_window(F.avg, F.col("_gain"), w, windows.rsi)
+    loss = full_window(F.avg, F.col("_loss"), w, windows.rsi)
     stage3["rsi"] = F.lit(100.0) * safe_div(gain, gain + loss)
-    for h in VOLATILITY_HORIZONS:
+    for h in windows.volatility_horizons:
         ahead = w.rowsBetween(1, h)
         stage3[f"target_volatility_{h}d"] = F.when(
             (F.count(r).over(ahead) == h) & (F.col("_i") >= h - 1),
@@ -112,13 +125,21 @@ def per_ticker_features(bars: DataFrame, key: str = "Ticker", order: str = "Date
     df = df.withColumns(stage3)
 
     # stage 4
-    spans = [*EMA_SPANS, MACD_FAST, MACD_SLOW, MACD_SIGNAL]
-    rows = block_rows(spans)
-    df = add_ewmas(df, [*[(f"ema_{s}", "_x", s) for s in EMA_SPANS],
-                        ("_ema_fast", "_x", MACD_FAST), ("_ema_slow", "_x", MACD_SLOW)],
-                   key=key, index="_i", rows=rows, keep_blocks=True)
+    firsts = [*[(f"ema_{s}", "_x", s) for s in windows.ema],
+              ("_ema_fast", "_x", windows.macd_fast), ("_ema_slow", "_x", windows.macd_slow)]
+    signal = [("macd_signal", "macd", windows.macd_signal)]
+    try:
+        rows = block_rows([s for _, _, s in firsts + signal])
+    except ValueError:
+        rows = None
+    if rows:
+        # one block layout, so every EWMA window shares one sort order
+        df = add_ewmas(df, firsts, key=key, index="_i", rows=rows, keep_blocks=True)
+    else:
+        for spec in firsts:
+            df = add_ewmas(df, [spec], key=key, index="_i")
     df = df.withColumn("macd", finite(F.col("_ema_fast") - F.col("_ema_slow")))
-    df = add_ewmas(df, [("macd_signal", "macd", MACD_SIGNAL)], key=key, index="_i", rows=rows)
+    df = add_ewmas(df, signal, key=key, index="_i", rows=rows)
     return df.drop("_x", "_f", "_i", "_d", "_gain", "_loss", "_ema_fast", "_ema_slow")
 
 
