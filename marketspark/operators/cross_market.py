@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import finite, ratio_change, safe_div
@@ -108,7 +108,9 @@ def forward_fill_calendar(wide: DataFrame, columns, date: str = "Date",
           for c in columns])
     inside = Window.partitionBy("_blk").orderBy(date)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = (wide.join(F.broadcast(carries), "_blk")
+    # a left join keeps both uses of ``wide`` identical, so the aggregation
+    # exchange is computed once and reused
+    filled = (wide.join(F.broadcast(carries), "_blk", "left")
               .select(date,
                       (F.col("_offset") + F.row_number().over(inside) - 1).alias("_rn"),
                       *[F.coalesce(F.last(c, ignorenulls=True).over(upto), F.col(f"_carry_{c}"))
@@ -128,14 +130,23 @@ def with_halo(filled: DataFrame, halo: int, block: int = ROW_BLOCK) -> DataFrame
             .drop("_home"))
 
 
-def rolling_corr(a: str, b: str, n: int, w: Window) -> F.Column:
-    """Pearson correlation of a and b over the trailing n rows, NULL unless all
-    n rows hold both values or when either side is constant."""
+def rolling_corr_parts(a: str, b: str, n: int, w: Window, prefix: str) -> dict:
+    """Window aggregates of a trailing n-row Pearson correlation, as helper
+    columns (see :func:`corr_from_parts`)."""
     frame = w.rowsBetween(1 - n, Window.currentRow)
-    both = F.count(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), 1)).over(frame)
-    cov = F.covar_samp(a, b).over(frame)
-    sd = F.stddev_samp(a).over(frame) * F.stddev_samp(b).over(frame)
-    r = F.when(both == n, safe_div(cov, sd))
+    return {
+        f"{prefix}_n": F.count(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), 1)).over(frame),
+        f"{prefix}_cov": F.covar_samp(a, b).over(frame),
+        f"{prefix}_sa": F.stddev_samp(a).over(frame),
+        f"{prefix}_sb": F.stddev_samp(b).over(frame),
+    }
+
+
+def corr_from_parts(n: int, prefix: str) -> Column:
+    """Correlation from the helper columns: NULL unless all n rows hold both
+    values, or when either side is constant; clipped to [-1, 1]."""
+    r = F.when(F.col(f"{prefix}_n") == n,
+               safe_div(F.col(f"{prefix}_cov"), F.col(f"{prefix}_sa") * F.col(f"{prefix}_sb")))
     # rounding can push |r| a hair past 1; least/greatest skip NULLs, so guard them
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
@@ -152,12 +163,19 @@ def cross_features(bars: DataFrame, specs=DEFAULT_SPECS, date: str = "Date",
     halo = max([1] + [int(s.window_rows) - 1 for s in specs if s.kind == "corr"])
     blocked = with_halo(filled, halo)
     w = Window.partitionBy("_g").orderBy("_rn")
+    raw = {}
+    for i, s in enumerate(specs):
+        if s.kind == "corr":
+            raw.update(rolling_corr_parts(s.left, s.right, int(s.window_rows), w, f"_c{i}"))
+        elif s.kind == "change":
+            raw[f"_lag{i}"] = F.lag(F.col(s.left), 1).over(w)
+    blocked = blocked.withColumns(raw) if raw else blocked
     cols = []
-    for s in specs:
+    for i, s in enumerate(specs):
         left = F.col(s.left)
         right = F.col(s.right) if s.right else None
         if s.kind == "corr":
-            value = rolling_corr(s.left, s.right, int(s.window_rows), w)
+            value = corr_from_parts(int(s.window_rows), f"_c{i}")
         elif s.kind == "spread":
             value = finite(left - right)
         elif s.kind == "ratio":
@@ -165,12 +183,11 @@ def cross_features(bars: DataFrame, specs=DEFAULT_SPECS, date: str = "Date",
         elif s.kind == "flag":
             value = F.coalesce((left > F.lit(float(s.threshold))).cast("double"), F.lit(0.0))
         elif s.kind == "change":
-            value = ratio_change(left, F.lag(left, 1).over(w))
+            value = ratio_change(left, F.col(f"_lag{i}"))
         else:
             raise ValueError(f"unknown cross feature kind {s.kind!r} for {s.feature}")
         cols.append(value.alias(s.feature))
-    out = blocked.select(date, "_own", *cols).where(F.col("_own")).drop("_own")
-    return out
+    return blocked.where(F.col("_own")).select(date, *cols)
 
 
 def filled_closes(bars: DataFrame, tickers, date: str = "Date", key: str = "Ticker",

@@ -16,12 +16,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import (
-    cumulative, finite, forward_ffill, full_window, ratio_change, safe_div, safe_ln,
-    series_window, strictly_greater_flag,
+    cumulative, finite, forward_ffill, ratio_change, safe_div, safe_ln, series_window, trailing,
 )
 from marketspark.functions.ewma import add_ewmas, block_rows
 
@@ -70,61 +69,89 @@ def per_ticker_features(bars: DataFrame, key: str = "Ticker", order: str = "Date
     3. volatility, cumulative return, forward volatility, RSI;
     4. exponential means, MACD and its signal.
 
+    Every window value is first stored in a helper column and only then
+    post-processed (guards, finite checks): Spark evaluates a window function
+    once per occurrence in an expression, so wrapping it directly would repeat
+    the sliding aggregation.
+
     With ``unknown_label_null`` the direction labels are NULL where the outcome
     is unknown instead of 0.
     """
-    w = series_window(key)
+    w = series_window(key, order)
     x = F.col("_x")
-    df = calendar_parts(bars).withColumn("_x", finite(F.col(close)))
-
-    # stage 1
-    prev = F.lag(x, 1).over(w)
-    stage1 = {
-        "_i": F.row_number().over(w) - 1,
-        "_f": forward_ffill(x, w),
-        "log_return": safe_ln(F.try_divide(x, prev)),
-        "_d": x - prev,
-    }
+    df = calendar_parts(bars, order).withColumn("_x", finite(F.col(close)))
+
+    # stage 1: raw window values over the clean close
+    sma_rows = sorted(set(windows.sma) | {windows.bollinger})
+    raw1 = {"_i": F.row_number().over(w) - 1, "_f": forward_ffill(x, w),
+            "_prev": F.lag(x, 1).over(w)}
+    for n in sma_rows:
+        frame = trailing(w, n)
+        raw1[f"_n{n}"] = F.count(x).over(frame)
+        raw1[f"_m{n}"] = F.avg(x).over(frame)
+    raw1["_sd"] = F.stddev_samp(x).over(trailing(w, windows.bollinger))
+    for h in windows.horizons:
+        raw1[f"_ahead{h}"] = F.lead(x, h).over(w)
+    df = df.withColumns(raw1)
+
+    def full(n: int, value: str, count: str) -> Column:
+        return F.when(F.col(count) == n, F.col(value))
+
+    prev = F.col("_prev")
+    b = windows.bollinger
+    mean, sd = full(b, f"_m{b}", f"_n{b}"), full(b, "_sd", f"_n{b}")
+    post1 = {"log_return": safe_ln(F.try_divide(x, prev)), "_d": x - prev,
+             "_bu": mean + windows.bollinger_k * sd, "_bl": mean - windows.bollinger_k * sd}
     for n in windows.sma:
-        stage1[f"sma_{n}"] = full_window(F.avg, x, w, n)
-    boll_mean = full_window(F.avg, x, w, windows.bollinger)
-    boll_sd = full_window(F.stddev_samp, x, w, windows.bollinger)
-    stage1["bollinger_upper"] = finite(boll_mean + windows.bollinger_k * boll_sd)
-    stage1["bollinger_lower"] = finite(boll_mean - windows.bollinger_k * boll_sd)
+        post1[f"sma_{n}"] = full(n, f"_m{n}", f"_n{n}")
     for h in windows.horizons:
-        ahead = F.lead(x, h).over(w)
+        ahead = F.col(f"_ahead{h}")
         greater = (ahead > x).cast("int")
-        stage1[f"target_{h}d"] = greater if unknown_label_null else F.coalesce(greater, F.lit(0))
-        stage1[f"evolution_{h}d"] = ratio_change(ahead, x)
-    df = df.withColumns(stage1)
+        post1[f"target_{h}d"] = greater if unknown_label_null else F.coalesce(greater, F.lit(0))
+        post1[f"evolution_{h}d"] = ratio_change(ahead, x)
+    df = df.withColumns(post1).withColumns({
+        "bollinger_upper": finite(F.col("_bu")), "bollinger_lower": finite(F.col("_bl"))})
 
-    # stage 2
+    # stage 2: returns of the carried-forward close
     f = F.col("_f")
+    lags = sorted({1, *windows.return_lags})
+    df = df.withColumns({f"_flag{n}": F.lag(f, n).over(w) for n in lags})
     d = F.col("_d")
-    stage2 = {"return": ratio_change(f, F.lag(f, 1).over(w))}
+    post2 = {"return": ratio_change(f, F.col("_flag1")),
+             "_gain": F.when(d.isNotNull(), F.greatest(d, F.lit(0.0))),
+             "_loss": F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0)))}
     for n in windows.return_lags:
-        stage2[f"return_{n}d"] = ratio_change(f, F.lag(f, n).over(w))
-    stage2["_gain"] = F.when(d.isNotNull(), F.greatest(d, F.lit(0.0)))
-    stage2["_loss"] = F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0)))
-    df = df.withColumns(stage2)
+        post2[f"return_{n}d"] = ratio_change(f, F.col(f"_flag{n}"))
+    df = df.withColumns(post2)
 
-    # stage 3
+    # stage 3: windows over returns and RSI inputs
     r = F.col("return")
-    stage3 = {}
+    raw3 = {"_cum": F.product(F.lit(1.0) + r).over(cumulative(w))}
     for n in windows.volatility:
-        stage3[f"volatility_{n}d"] = full_window(F.stddev_samp, r, w, n)
-    stage3["cum_return"] = finite(F.when(r.isNotNull(), F.product(F.lit(1.0) + r).over(cumulative(w))))
-    gain = full_window(F.avg, F.col("_gain"), w, windows.rsi)
-    loss = full_window(F.avg, F.col("_loss"), w, windows.rsi)
-    stage3["rsi"] = F.lit(100.0) * safe_div(gain, gain + loss)
+        frame = trailing(w, n)
+        raw3[f"_vn{n}"] = F.count(r).over(frame)
+        raw3[f"_vs{n}"] = F.stddev_samp(r).over(frame)
+    rsi_frame = trailing(w, windows.rsi)
+    raw3["_gn"] = F.count("_gain").over(rsi_frame)
+    raw3["_ga"] = F.avg("_gain").over(rsi_frame)
+    raw3["_la"] = F.avg("_loss").over(rsi_frame)
     for h in windows.volatility_horizons:
         ahead = w.rowsBetween(1, h)
-        stage3[f"target_volatility_{h}d"] = F.when(
-            (F.count(r).over(ahead) == h) & (F.col("_i") >= h - 1),
-            F.stddev_samp(r).over(ahead))
-    df = df.withColumns(stage3)
+        raw3[f"_fn{h}"] = F.count(r).over(ahead)
+        raw3[f"_fs{h}"] = F.stddev_samp(r).over(ahead)
+    df = df.withColumns(raw3)
+    gain = full(windows.rsi, "_ga", "_gn")
+    loss = full(windows.rsi, "_la", "_gn")
+    post3 = {"cum_return": F.when(r.isNotNull(), F.col("_cum")),
+             "rsi": F.lit(100.0) * safe_div(gain, gain + loss)}
+    for n in windows.volatility:
+        post3[f"volatility_{n}d"] = full(n, f"_vs{n}", f"_vn{n}")
+    for h in windows.volatility_horizons:
+        post3[f"target_volatility_{h}d"] = F.when(
+            (F.col(f"_fn{h}") == h) & (F.col("_i") >= h - 1), F.col(f"_fs{h}"))
+    df = df.withColumns(post3).withColumn("cum_return", finite(F.col("cum_return")))
 
-    # stage 4
+    # stage 4: exponential means
     firsts = [*[(f"ema_{s}", "_x", s) for s in windows.ema],
               ("_ema_fast", "_x", windows.macd_fast), ("_ema_slow", "_x", windows.macd_slow)]
     signal = [("macd_signal", "macd", windows.macd_signal)]
@@ -140,7 +167,7 @@ def per_ticker_features(bars: DataFrame, key: str = "Ticker", order: str = "Date
             df = add_ewmas(df, [spec], key=key, index="_i")
     df = df.withColumn("macd", finite(F.col("_ema_fast") - F.col("_ema_slow")))
     df = add_ewmas(df, signal, key=key, index="_i", rows=rows)
-    return df.drop("_x", "_f", "_i", "_d", "_gain", "_loss", "_ema_fast", "_ema_slow")
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def ewma_columns(bars: DataFrame, spans: dict[str, float], key: str = "Ticker",
