@@ -18,8 +18,8 @@ window runs in a single task. Here the calendar is cut into time blocks:
 
 The per-block tables have one row per block (a few per year of history), and
 the per-date result has one row per calendar date, a size bounded by the
-length of the calendar rather than by the number of tickers, so it is safe to
-broadcast when attached to the bars.
+length of the calendar rather than by the number of tickers. It is counted
+before it is broadcast to the bars.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import finite, ratio_change, safe_div
+from marketspark.operators.joins import join_checked_small
 
 # Calendar days per fill block, and calendar rows per rolling-window block.
 FILL_BLOCK_DAYS = 366
@@ -108,8 +109,10 @@ def forward_fill_calendar(wide: DataFrame, columns, date: str = "Date",
           for c in columns])
     inside = Window.partitionBy("_blk").orderBy(date)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # a left join keeps both uses of ``wide`` identical, so the aggregation
-    # exchange is computed once and reused
+    # ``carries`` has one row per block of ``block_days`` days, so its size is
+    # bounded by the span of dates (under 28 rows per decade) and it is
+    # broadcast; a left join keeps both uses of ``wide`` identical, so the
+    # aggregation exchange is computed once and reused
     filled = (wide.join(F.broadcast(carries), "_blk", "left")
               .select(date,
                       (F.col("_offset") + F.row_number().over(inside) - 1).alias("_rn"),
@@ -213,10 +216,11 @@ def cross_features_long(bars: DataFrame, specs) -> DataFrame:
 def attach_by_date(bars: DataFrame, per_date: DataFrame, date: str = "Date") -> DataFrame:
     """Left-join a per-calendar-date table onto the bars.
 
-    The per-date side has at most one row per calendar date, so its size is
-    bounded by the length of history and it is broadcast.
+    The per-date side has at most one row per calendar date. It is
+    materialised and counted, then broadcast under a row bound (see
+    :func:`marketspark.operators.joins.join_checked_small`).
     """
-    return bars.join(F.broadcast(per_date), date, "left")
+    return join_checked_small(bars, per_date, date, "left")
 
 
 def require_series(bars: DataFrame, names=REQUIRED_SERIES, key: str = "Ticker") -> None:

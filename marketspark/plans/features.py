@@ -2,8 +2,9 @@
 
 The plan has two branches over the same bars: per-ticker windows (one hash
 exchange on Ticker) and the per-date cross-market table (aggregated by date,
-blocked by time). They meet in a broadcast join on Date, whose small side has
-one row per calendar date. Rows are neither dropped nor repeated.
+blocked by time). They meet in a join on Date whose small side has
+one row per calendar date and is broadcast after its size is checked. Rows
+are neither dropped nor repeated.
 
 Filters on dates belong after the features: applied before, they would change
 warm-up rows, exponential means, cumulative returns and labels.

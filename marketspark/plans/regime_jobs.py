@@ -49,7 +49,7 @@ def anchor_regimes(bars: DataFrame, models: DataFrame, anchor: str = R.ANCHOR) -
 def with_regime(df: DataFrame, bars: DataFrame, models: DataFrame,
                 anchor: str = R.ANCHOR) -> DataFrame:
     """Attach the anchor regime of each row's exact date (NULL when the date is
-    not in the anchor's observations). One row per date, broadcast."""
+    not in the anchor's observations). One row per date, broadcast after a size check."""
     return attach_by_date(df, anchor_regimes(bars, models, anchor))
 
 

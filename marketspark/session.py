@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,11 +42,16 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``; jobs fail if it is not set, since
-    a machine-local folder would not survive the loss of an executor.
+    It is read from ``spark.checkpoint.dir``. On a cluster, jobs fail if it is
+    not set, since a machine-local folder would not survive the loss of an
+    executor. A local-mode session (one machine, nothing to lose) without the
+    setting gets a fresh folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="marketspark-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     if path.startswith("file:"):
