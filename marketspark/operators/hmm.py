@@ -101,23 +101,103 @@ def log_likelihood(model: GaussianHMM, z: np.ndarray) -> float:
     return forward(model, log_densities(z, model.means, model.covs))[2]
 
 
-def _expected_counts(model: GaussianHMM, z: np.ndarray):
-    log_b = log_densities(z, model.means, model.covs)
-    alpha, scale, ll = forward(model, log_b)
-    if not np.isfinite(ll):
-        return None, None, ll
-    b, _ = _scaled_emissions(log_b)
+def _normalised_products(mats: np.ndarray, reverse: bool = False):
+    """Inclusive running products of a stack of non-negative K x K matrices,
+    by doubling (log2 T batched steps instead of T sequential ones).
+
+    Returns (products scaled to sum 1, log of the scale removed), so that the
+    true product at t is ``exp(log_scale[t]) * products[t]``. Forward products
+    are ``mats[0] @ ... @ mats[t]``; with ``reverse`` they are
+    ``mats[t] @ ... @ mats[T-1]``. ``None`` when a product underflows.
+    """
+    t_len, k, _ = mats.shape
+    total = mats.reshape(t_len, k * k).sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        prod = mats / total[:, None, None]
+        log_scale = np.log(total)
+        off = 1
+        while off < t_len:
+            # pairs (t - off, t): the result lands on the later index going
+            # forward and on the earlier one in reverse
+            step = prod[:-off] @ prod[off:]
+            total = step.reshape(t_len - off, k * k).sum(axis=1)
+            idx = slice(0, t_len - off) if reverse else slice(off, t_len)
+            log_scale[idx] = log_scale[:-off] + log_scale[off:] + np.log(total)
+            np.divide(step, total[:, None, None], out=prod[idx])
+            off *= 2
+    if not np.isfinite(log_scale).all():
+        return None
+    return prod, log_scale
+
+
+def _scan_messages(model: GaussianHMM, b: np.ndarray):
+    """Normalised forward and backward messages and the log-likelihood (of the
+    shifted emissions) from running matrix products.
+
+    With P_t = A diag(b_t), the forward message is the first row of
+    (1 v^T) P_1 ... P_t (v = pi * b_0; every row is the same), and the
+    backward message is the first column of P_(t+1) ... P_(T-1) 1 1^T.
+    """
+    t_len, k = b.shape
+    steps = model.trans[None, :, :] * b[1:, None, :]
+    first = np.repeat((model.start * b[0])[None, None, :], k, axis=1)
+    fwd = _normalised_products(np.concatenate([first, steps]))
+    bwd = _normalised_products(np.concatenate([steps, np.ones((1, k, k))]), reverse=True)
+    if fwd is None or bwd is None:
+        return None
+    alpha_m, alpha_log = fwd
+    alpha = alpha_m[:, 0, :]
+    row = alpha.sum(axis=1)
+    if not np.all(row > 0):
+        return None
+    ll = float(alpha_log[-1] + np.log(row[-1]))
+    alpha = alpha / row[:, None]
+    beta = bwd[0][:, :, 0]
+    col = beta.sum(axis=1)
+    if not np.all(col > 0):
+        return None
+    return alpha, beta / col[:, None], ll
+
+
+def _sequential_messages(model: GaussianHMM, b: np.ndarray):
+    """The same messages by the step-by-step scaled recursions (Rabiner)."""
     t_len, k = b.shape
+    alpha = np.empty((t_len, k))
+    scale = np.empty(t_len)
+    a = model.start * b[0]
+    for t in range(t_len):
+        if t:
+            a = (alpha[t - 1] @ model.trans) * b[t]
+        s = a.sum()
+        if s <= 0 or not np.isfinite(s):
+            return None
+        alpha[t] = a / s
+        scale[t] = s
     beta = np.empty((t_len, k))
     beta[-1] = 1.0
-    xi = np.zeros((k, k))
     for t in range(t_len - 1, 0, -1):
-        nb = b[t] * beta[t]
-        xi += model.trans * np.outer(alpha[t - 1], nb) / scale[t]
-        beta[t - 1] = (model.trans @ nb) / scale[t]
+        beta[t - 1] = (model.trans @ (b[t] * beta[t])) / scale[t]
+    beta /= beta.sum(axis=1, keepdims=True)
+    return alpha, beta, float(np.log(scale).sum())
+
+
+def _expected_counts(model: GaussianHMM, z: np.ndarray):
+    """State posteriors (T x K), expected transition counts (K x K) and the
+    log-likelihood. Messages come from the doubling scan, or from the
+    sequential recursions where a scan product underflows."""
+    log_b = log_densities(z, model.means, model.covs)
+    b, shift = _scaled_emissions(log_b)
+    msgs = _scan_messages(model, b) or _sequential_messages(model, b)
+    if msgs is None:
+        return None, None, float("-inf")
+    alpha, beta, ll = msgs
     gamma = alpha * beta
     gamma /= gamma.sum(axis=1, keepdims=True)
-    return gamma, xi, ll
+    # xi_t(i, j) ~ alpha_(t-1)(i) A(i, j) b_t(j) beta_t(j), each t scaled to sum 1
+    pair = alpha[:-1, :, None] * model.trans[None, :, :] * (b[1:] * beta[1:])[:, None, :]
+    total = pair.sum(axis=(1, 2))
+    xi = (pair / np.where(total > 0, total, 1.0)[:, None, None]).sum(axis=0)
+    return gamma, xi, ll + float(shift.sum())
 
 
 def _m_step(model: GaussianHMM, z: np.ndarray, gamma: np.ndarray, xi: np.ndarray) -> GaussianHMM:
