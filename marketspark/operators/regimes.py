@@ -135,6 +135,20 @@ def _score_group(key, obs_pdf: pd.DataFrame, models_pdf: pd.DataFrame) -> pd.Dat
     return pd.DataFrame(out, columns=["model_key", "rows", "log_likelihood"])
 
 
+def series_partitions(spark) -> int:
+    """Partition count for the per-series model jobs: at least twice the
+    cluster's cores and at least ``spark.sql.shuffle.partitions``.
+
+    Fits and decodes cost CPU, not bytes. Their input is small, so adaptive
+    execution would coalesce its shuffle into a few tasks and run many series
+    one after another; hash-partitioning the observations on Ticker into this
+    many partitions up front keeps every core busy, and the group-by that
+    runs the kernels reuses that partitioning.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2 * spark.sparkContext.defaultParallelism, shuffle)
+
+
 def _cogroup(obs: DataFrame, models: DataFrame, fn, schema) -> DataFrame:
     m = models.select(*MODEL_COLUMNS)
     return (obs.groupBy("Ticker").cogroup(m.groupBy("ticker"))

@@ -21,10 +21,12 @@ from marketspark.sources.tables import read_bars, read_models
 
 def observations(bars: DataFrame, tickers: DataFrame | None = None,
                  ticker: str | None = None) -> DataFrame:
-    """Model input rows of the given tickers (all when both are None)."""
+    """Model input rows of the given tickers (all when both are None),
+    hash-partitioned on Ticker for the per-series kernels."""
     if ticker is not None:
         tickers = bars.sparkSession.createDataFrame([(ticker,)], "Ticker string")
-    return R.model_input(build_features(bars, tickers=tickers))
+    parts = R.series_partitions(bars.sparkSession)
+    return R.model_input(build_features(bars, tickers=tickers, partitions=parts))
 
 
 def _model_tickers(models: DataFrame) -> DataFrame:
