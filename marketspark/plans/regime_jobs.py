@@ -55,6 +55,16 @@ def with_regime(df: DataFrame, bars: DataFrame, models: DataFrame,
     return attach_by_date(df, anchor_regimes(bars, models, anchor))
 
 
+def with_regime_from_features(df: DataFrame, features: DataFrame, models: DataFrame,
+                              anchor: str = R.ANCHOR) -> DataFrame:
+    """As :func:`with_regime`, taking the anchor's model input from an
+    already computed feature table instead of rebuilding it from bars."""
+    model = R.anchor_model(models, anchor)
+    obs = R.model_input(features, ticker=anchor)
+    regimes = R.relabel(R.decode_states(obs, model), model).select("Date", "regime")
+    return attach_by_date(df, regimes)
+
+
 def require_anchor(models: DataFrame, anchor: str = R.ANCHOR) -> None:
     if models.where(F.col("ticker") == anchor).limit(1).count() == 0:
         raise ValueError(f"no stored regime model for the anchor series {anchor}")
