@@ -7,9 +7,10 @@ replayed before f. Stored bars are never revised and old gaps are not filled.
 
 Scale: acceptance is decided with pre-aggregated marks, never a window over
 the bars themselves. Each file is first reduced to one row (its ticker and
-last bar day) with a map-side combined aggregate; the per-ticker running
-maximum runs over those file rows only; the result is joined back to the bars
-by file. A ticker whose vendor re-sends the same sessions over and over (one
+last bar day) with a map-side combined aggregate, and the stored history to
+one row per ticker; the per-ticker running maximum runs over those rows only;
+the result is joined back to the bars by file, a key that spreads even one
+ticker's rows over many tasks. A ticker whose vendor re-sends the same sessions over and over (one
 series can be a large share of all rows) therefore costs one small row per
 file in the per-ticker window instead of all its rows.
 """
@@ -71,13 +72,28 @@ def high_water_marks(stored: DataFrame) -> DataFrame:
             .withColumn("resume_date", F.date_add("last_date", 1)))
 
 
-def file_marks(tagged: DataFrame) -> DataFrame:
+def file_marks(tagged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per landed file of a registered ticker with ``prior_max``: the
-    latest bar day of that ticker in files replayed before it."""
+    latest day of that ticker in the stored history or in files replayed
+    before it.
+
+    The stored history enters as one extra row per ticker (its last stored
+    date) that sorts before every landed file, so the stored mark reaches the
+    bars through the same per-file rows and no join on the ticker alone is
+    needed.
+    """
     files = tagged.groupBy("Ticker", *_FILE_ORDER).agg(F.max("Date").alias("_file_max"))
-    earlier = (Window.partitionBy("Ticker").orderBy(*_FILE_ORDER)
+    if stored is not None:
+        history = stored.groupBy("Ticker").agg(F.max("Date").alias("_file_max")).select(
+            "Ticker", F.lit(None).cast("timestamp").alias("delivered_at"),
+            F.lit(None).cast("string").alias("source_file"), "_file_max")
+        files = files.unionByName(history)
+    earlier = (Window.partitionBy("Ticker")
+               .orderBy(*[F.col(c).asc_nulls_first() for c in _FILE_ORDER])
                .rowsBetween(Window.unboundedPreceding, -1))
-    return files.select("Ticker", *_FILE_ORDER, F.max("_file_max").over(earlier).alias("prior_max"))
+    return (files.select("Ticker", *_FILE_ORDER,
+                         F.max("_file_max").over(earlier).alias("prior_max"))
+            .where(F.col("source_file").isNotNull()))
 
 
 def mark_acceptance(tagged: DataFrame, stored: DataFrame | None,
@@ -86,18 +102,12 @@ def mark_acceptance(tagged: DataFrame, stored: DataFrame | None,
 
     ``stored`` may be None for a first load with an empty store.
     """
-    marks = file_marks(tagged)
+    marks = file_marks(tagged, stored)
     df = tagged.join(marks, ["Ticker", *_FILE_ORDER], "left")
-    if stored is not None:
-        last = stored.groupBy("Ticker").agg(F.max("Date").alias("_stored_max"))
-        df = df.join(last, "Ticker", "left")
-    else:
-        df = df.withColumn("_stored_max", F.lit(None).cast("date"))
     d = F.col("Date")
     accepted = ((d >= F.lit(start).cast("date"))
-                & (F.col("_stored_max").isNull() | (d > F.col("_stored_max")))
                 & (F.col("prior_max").isNull() | (d > F.col("prior_max"))))
-    return df.withColumn("accepted", accepted).drop("_stored_max", "prior_max")
+    return df.withColumn("accepted", accepted).drop("prior_max")
 
 
 def accepted_bars(feed: DataFrame, instruments: DataFrame, stored: DataFrame | None,
