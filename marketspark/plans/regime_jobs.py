@@ -58,7 +58,11 @@ def with_regime(df: DataFrame, bars: DataFrame, models: DataFrame,
 def with_regime_from_features(df: DataFrame, features: DataFrame, models: DataFrame,
                               anchor: str = R.ANCHOR) -> DataFrame:
     """As :func:`with_regime`, taking the anchor's model input from an
-    already computed feature table instead of rebuilding it from bars."""
+    already computed feature table instead of rebuilding it from bars.
+
+    The per-date cross-market table inside ``features`` is then computed once
+    for both uses, and the filter on the anchor ticker reaches the bar scan,
+    so only the anchor's indicator windows run a second time."""
     model = R.anchor_model(models, anchor)
     obs = R.model_input(features, ticker=anchor)
     regimes = R.relabel(R.decode_states(obs, model), model).select("Date", "regime")
@@ -130,7 +134,8 @@ def label_regime_table(spark: SparkSession, base: str, out: str | None = None) -
     models = read_models(spark, base)
     require_anchor(models)
     out = out or f"{run_dir(spark, 'regimes')}/regimes"
-    write_table(with_regime(build_features(bars), bars, models), out)
+    feats = build_features(bars)
+    write_table(with_regime_from_features(feats, feats, models), out)
     return spark.read.parquet(out).select("Ticker", "Date", "Close", "regime")
 
 
@@ -195,9 +200,9 @@ def regime_conditional_returns(spark: SparkSession, base: str) -> DataFrame:
     bars = read_bars(spark, base)
     models = read_models(spark, base)
     require_anchor(models)
-    feats = build_features(bars).select("Ticker", "Date", "evolution_5d", "evolution_21d",
-                                        "target_21d")
-    labelled = with_regime(feats, bars, models).where(F.col("regime").isNotNull())
+    feats = build_features(bars)
+    picked = feats.select("Ticker", "Date", "evolution_5d", "evolution_21d", "target_21d")
+    labelled = with_regime_from_features(picked, feats, models).where(F.col("regime").isNotNull())
     return labelled.groupBy("Ticker", "regime").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("evolution_5d").alias("mean_evolution_5d"),

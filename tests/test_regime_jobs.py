@@ -218,6 +218,17 @@ def test_attached_regimes_and_conditional_returns(spark, base, models_pdf, expec
     assert frames_match(got, want, ["Ticker", "regime"]) == []
 
 
+def test_regime_table_keeps_every_bar_with_anchor_regime(spark, base, models_pdf,
+                                                         expected_regimes):
+    by_date = _anchor_regime(models_pdf, expected_regimes)
+    bars = pd.read_parquet(os.path.join(base, "stored_bars.parquet"))
+    got = regime_jobs.label_regime_table(spark, base).toPandas()
+    want = bars[["Ticker", "Date", "Close"]].copy()
+    want["regime"] = [by_date.get(str(d)) for d in want["Date"]]
+    assert len(got) == len(bars)
+    assert frames_match(got, want, ["Ticker", "Date"]) == []
+
+
 def test_scaler_and_standardised_rows(spark, base, models_pdf, obs_pdf):
     spx = obs_pdf[obs_pdf["Ticker"] == R.ANCHOR]
     got = regime_jobs.fit_scaler(spark, base).toPandas().set_index("feature")
