@@ -85,7 +85,7 @@ def run_refresh(spark: SparkSession, store: str, feed: DataFrame, instruments: D
     report_path = f"{work}/load_report"
     ingest.load_report(instruments, stored, new, deliveries).write.mode("overwrite") \
         .parquet(report_path)
-    merge_into_store(spark, store, new, f"{work}/staging")
+    merge_into_store(spark, store, new, f"{work}/staging", staged=True)
     summary_path = f"{work}/summary"
     store_summary(spark, store).write.mode("overwrite").parquet(summary_path)
     return {"bars": store, "load_report": report_path, "summary": summary_path}
