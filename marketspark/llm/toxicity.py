@@ -4,8 +4,11 @@ Disguise is treated as a noisy channel: a writer replaces letters by look-alike
 digits and signs, repeats them, or puts spaces and marks between them. Each odd
 token is a lattice of the letters every character may stand for, and the Viterbi
 algorithm picks the reading that a character trigram model of the whole corpus
-finds likeliest. A logistic regression over the restored words then scores the
-document.
+finds likeliest.
+
+A lexicon of telling words and word beginnings is learned from labelled documents.
+A logistic regression on how many restored words of a document it covers, next to
+how many words there are, gives the score.
 """
 
 from __future__ import annotations
@@ -13,23 +16,27 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.llm.near_duplicates import shingle_set
 from marketspark.llm.tables import crc_fold, saved
 
 LETTERS = 28  # a word's edge, a to z, and one class for all other letters
 # Letters that a sign commonly stands for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
-SWAP_COST, DROP_COST = 0.5, 2.0  # natural-log costs of a look-alike and of an inserted sign
-SAMPLE_DOCS = 20_000  # labelled documents the classifier is fitted on, at most
-FEATURES = 400  # restored words the classifier may use, at most
-RIDGE = 0.05
+# Natural-log costs of a look-alike, of an inserted sign and of a letter written twice.
+SWAP_COST, DROP_COST, REPEAT_COST = 0.5, 2.0, 1.5
+SAMPLE_DOCS = 10_000  # labelled documents the model is fitted on, at most
+STEM_LETTERS = (5, 7)  # beginnings of longer words that can enter the lexicon
+LEXICON = 2_000  # entries at most
+LIFT_SHARE, LEAST_LIFT = 0.3, 3.0  # of the most telling entry's lift, and at least, what an entry needs
+RIDGE = 0.01
 
 _SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~€«»¿¡„“”’…"
 _LONG_RUN = re.compile(r"(.)\1{2,}")
@@ -49,9 +56,11 @@ def restore(token: str, logp: np.ndarray) -> str:
     last = ""
     for c in token:
         if c.isalpha():
-            choices = [(c, 0.0)] + ([("", 0.0)] if c == last else [])
+            choices = [(c, 0.0)] + ([("", REPEAT_COST)] if c == last else [])
         else:
-            choices = [(x, SWAP_COST) for x in LOOKALIKES.get(c, "")] + [("", DROP_COST)]
+            choices = [(x, SWAP_COST) for x in LOOKALIKES.get(c, "")]
+            if not (choices and c.isdigit()):
+                choices.append(("", DROP_COST))
         last, step = c, {}
         for (a, b), (score, spelt) in paths.items():
             for letter, cost in choices:
@@ -75,24 +84,29 @@ def plain_word(token: str, logp: np.ndarray) -> str:
     return restore(_LONG_RUN.sub(r"\1\1", core.rstrip(_SIGNS)), logp)
 
 
-def document_words(text: str | None, known: dict[str, str], logp: np.ndarray) -> set[str]:
-    """The distinct restored words of a text; ``known`` remembers restored tokens."""
+def document_words(text: str | None, known: dict, read) -> list:
+    """``read`` of each distinct token of a text, spaced-out words included; ``known`` remembers its results."""
     if not text:
-        return set()
+        return []
     low = text.lower()
     tokens = set(low.split())
     tokens.update(m[0].replace(" ", "") for m in _SPACED.finditer(low))
-    out = set()
+    out = []
     for token in tokens:
-        word = known.get(token)
-        if word is None:
-            word = plain_word(token, logp)
+        found = known.get(token)
+        if found is None:
+            found = read(token)
             if len(known) < 500_000:
-                known[token] = word
-        out.add(word)
+                known[token] = found
+        out.append(found)
     return out
 
 
+def entries_of(word: str) -> list[str]:
+    """The lexicon entries that cover a word: itself and its beginnings, marked with a star."""
+    return [word, *(f"{word[:n]}*" for n in STEM_LETTERS if len(word) > n)] if word else []
+
+
 def trigram_log_probabilities(docs: DataFrame) -> np.ndarray:
     """Log probabilities of a letter class given the two before it, from all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,25 +128,34 @@ def trigram_log_probabilities(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
+def _features(telling, words) -> np.ndarray:
+    """Rows of the regression from the number of telling words and of all words."""
+    telling, words = np.asarray(telling, float), np.asarray(words, float)
+    return np.stack([np.log1p(telling), telling > 0, np.log1p(words), np.ones(len(words))], axis=1)
+
+
 @dataclass
 class ToxicityModel:
-    """Word weights and intercept of a logistic regression, with the character model that restores words."""
+    """A lexicon and the weights of the regression, with the character model that restores words."""
 
     logp: np.ndarray
-    intercept: float
-    weights: dict[str, float] = field(default_factory=dict)
+    weights: np.ndarray
+    lexicon: frozenset[str] = frozenset()
 
     def score_column(self, text):
-        """Probability that a text is toxic; null and empty texts get the intercept's."""
-        logp, intercept, weights = self.logp, self.intercept, self.weights
+        """Probability that a text is toxic; a null text counts as an empty one."""
+        logp, weights, lexicon = self.logp, self.weights, self.lexicon
+
+        def is_telling(token: str) -> bool:
+            return not lexicon.isdisjoint(entries_of(plain_word(token, logp)))
 
         @F.pandas_udf("double")
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known: dict[str, str] = {}
+            known: dict[str, bool] = {}
             for texts in batches:
-                margins = [intercept + math.fsum(weights[w] for w in sorted(document_words(t, known, logp) & weights.keys()))
-                           for t in texts]
-                yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -30, 30))))
+                found = [document_words(t, known, is_telling) for t in texts]
+                margin = _features(list(map(sum, found)), list(map(len, found))) @ weights
+                yield pd.Series(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
         return score(text)
 
@@ -153,7 +176,7 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_docs: int = SAMPLE_DOCS,
-                 max_features: int = FEATURES) -> ToxicityModel:
+                 max_entries: int = LEXICON) -> ToxicityModel:
     """Fit on labelled documents outside fold 0, at most ``sample_docs`` of them.
 
     Null labels are skipped and a document labelled twice counts as toxic if any
@@ -166,34 +189,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_docs
         .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
 
-    @F.pandas_udf("array<string>")
-    def words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, str] = {}
+    @F.pandas_udf("struct<family:long,entries:array<array<string>>>")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known: dict[str, list[str]] = {}
         for texts in batches:
-            yield pd.Series([sorted(document_words(t, known, logp) - {""}) for t in texts], dtype=object)
+            shingles = [shingle_set(t) for t in texts]
+            yield pd.DataFrame({"family": [int(x.min().astype(np.int64)) if len(x) else 0 for x in shingles],
+                                "entries": [document_words(t, known, lambda w: entries_of(plain_word(w, logp))) for t in texts]})
 
+    # Copies of one text mostly share their smallest shingle hash and count once.
     sampled = saved(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # sample_docs rows at most
-                    .select("toxic", words("text").alias("words")), "toxicity-sample")
+                    .select("toxic", read("text").alias("r")).groupBy("toxic", "r.family")
+                    .agg(F.first("r.entries").alias("entries")), "toxicity-sample")
     totals = sampled.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("bad")).first()
     n, bad = totals["n"], totals["bad"]
     if not 0 < bad < n:
         rate = min(max(bad / n if n else 0.0, 1e-9), 1 - 1e-9)
-        return ToxicityModel(logp, math.log(rate / (1 - rate)))
-    in_bad = F.sum("toxic")
-    expected = F.count(F.lit(1)) * (bad / n)
-    telling = sampled.select("toxic", F.explode("words").alias("word")).groupBy("word") \
-        .agg(((in_bad - expected) / F.sqrt(expected + 1)).alias("lift"), in_bad.alias("bad")) \
-        .where("bad >= 2 AND lift > 1").orderBy(F.desc("lift"), "word").limit(max_features)
-    vocabulary = [r["word"] for r in telling.collect()]
-    at = {w: i for i, w in enumerate(vocabulary)}
-    kept = F.array_intersect("words", F.array(*map(F.lit, vocabulary)).cast("array<string>"))
-    rows = sampled.select("toxic", kept.alias("words")).collect()  # sample_docs rows of few words
-    x = np.zeros((len(rows), len(vocabulary) + 1))
-    x[:, -1] = 1
-    for i, r in enumerate(rows):
-        x[i, [at[w] for w in r["words"]]] = 1
-    w = _fit_logistic(x, np.array([r["toxic"] for r in rows], float), RIDGE)
-    return ToxicityModel(logp, float(w[-1]), {v: float(c) for v, c in zip(vocabulary, w)})
+        return ToxicityModel(logp, np.array([0.0, 0.0, 0.0, math.log(rate / (1 - rate))]))
+    in_bad, expected = F.sum("toxic"), F.count(F.lit(1)) * (bad / n)
+    found = sampled.select("toxic", F.explode(F.array_distinct(F.flatten("entries"))).alias("entry")).groupBy("entry") \
+        .agg(((in_bad - expected) / F.sqrt(expected + 1)).alias("lift")) \
+        .orderBy(F.desc("lift"), "entry").limit(max_entries).collect()
+    needed = max(LEAST_LIFT, LIFT_SHARE * found[0]["lift"]) if found else 0
+    lexicon = frozenset(r["entry"] for r in found if r["lift"] >= needed)
+    listed = F.array(*map(F.lit, sorted(lexicon))).cast("array<string>")
+    rows = sampled.select("toxic", F.size(F.filter("entries", lambda e: F.arrays_overlap(e, listed))).alias("telling"),
+                          F.size("entries").alias("words")).toPandas()  # sample_docs rows at most
+    weights = _fit_logistic(_features(rows["telling"], rows["words"]), rows["toxic"].to_numpy(float), RIDGE)
+    return ToxicityModel(logp, weights, lexicon)
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
