@@ -25,9 +25,10 @@ from marketspark.llm.word_hashes import as_long, word_hashes
 
 DEPTH = 5
 ROOT_DEPTH = 2  # contexts of this depth are the roots of subtrees that separate tasks fill
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 _SLICE_BYTES = 2 << 20
-_END = 0x454E44  # stands for the end of a text among word hashes
+_END = -1  # stands for the end of a text among word keys
+_WORD = np.int64(-1 << 63)  # this bit tells the keys of words from those of windows
 _HALF = np.log(0.5)
 
 
@@ -167,23 +168,20 @@ def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
 
 
 def _text_words(text: str | None) -> np.ndarray:
-    return np.append(as_long(word_hashes(text)), _END)
+    """The key of each word and of the text's end; all are negative."""
+    return np.append(as_long(word_hashes(text)) | _WORD, _END)
 
 
 def _block_units(block: pd.DataFrame) -> pd.DataFrame:
     """The distinct words and windows of a block's texts, with how often its training texts hold them."""
-    words, grams = [], []
+    parts = []
     for rows in _slices(block["text"]):
-        part = block.iloc[rows]
-        for held_out, texts in part.groupby("held_out")["text"]:
+        for held_out, texts in block.iloc[rows].groupby("held_out")["text"]:
             texts = texts.tolist()
-            for into, found in ((words, np.concatenate([_text_words(t) for t in texts])),
-                                (grams, _text_windows([coded_text(t) for t in texts]))):
+            for found in (np.concatenate([_text_words(t) for t in texts]), _text_windows([coded_text(t) for t in texts])):
                 keys, n = np.unique(found, return_counts=True)
-                into.append((keys, n * (not held_out)))
-    out = [pd.DataFrame(dict(zip(("key", "n"), _counted(parts)))).assign(is_word=kind)
-           for kind, parts in ((True, words), (False, grams))]
-    return pd.concat(out).assign(block=block["block"].iloc[0])
+                parts.append((keys, n * (not held_out)))
+    return pd.DataFrame(dict(zip(("key", "n"), _counted(parts)))).assign(block=block["block"].iloc[0])
 
 
 def score_texts(docs: DataFrame, folds: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -204,13 +202,14 @@ def score_texts(docs: DataFrame, folds: int = 10, block_bytes: int = BLOCK_BYTES
                          F.pmod(F.xxhash64("doc_id", text), F.lit(n_blocks)).alias("block"))
 
     units = saved(blocks.groupBy("block").applyInPandas(
-        _block_units, "key long, n long, is_word boolean, block long"), "block-units")
-    counts = saved(units.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "unit-counts")
-    seen = counts.where("is_word").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
+        _block_units, "key long, n long, block long"), "block-units")
+    counts = saved(units.groupBy("key").agg(F.sum("n").alias("n")), "unit-counts")
+    seen = counts.where("key < 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                                       F.count_if(F.col("n") > 0).alias("v")).first()
     train_tokens, smoothed = seen["n"], seen["n"] + 0.1 * (seen["v"] + 1)
 
     context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * ROOT_DEPTH) - 1))
-    grams = counts.where("NOT is_word").withColumn("root", context)
+    grams = counts.where("key >= 0").withColumn("root", context)
 
     def roots(group: pd.DataFrame) -> pd.DataFrame:
         return fill_subtrees(group["key"].to_numpy(), group["n"].to_numpy())[0]
@@ -223,23 +222,18 @@ def score_texts(docs: DataFrame, folds: int = 10, block_bytes: int = BLOCK_BYTES
     def valued(group: pd.DataFrame) -> pd.DataFrame:
         keys = group["key"].to_numpy()
         mixed = fill_subtrees(keys, group["n"].to_numpy())[1]
-        return pd.DataFrame({"is_word": False, "key": keys, "value": top.log10_probability(keys, mixed)})
+        return pd.DataFrame({"key": keys, "value": top.log10_probability(keys, mixed).astype(np.float32)})
 
-    values = counts.where("is_word").select("is_word", "key", F.col("n").cast("double").alias("value")) \
-        .unionByName(grams.groupBy("root").applyInPandas(valued, "is_word boolean, key long, value double"))
-    known = units.select("block", "is_word", "key").join(values, ["is_word", "key"])
+    values = counts.where("key < 0").select("key", F.col("n").cast("double").alias("value")) \
+        .unionByName(grams.groupBy("root").applyInPandas(valued, "key long, value double"))
+    known = units.select("block", "key").join(values, "key")
 
     def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        tables = {}
-        for kind, part in values.groupby("is_word"):
-            tables[bool(kind)] = (pd.Index(part["key"].to_numpy()), part["value"].to_numpy())
-        out = []
+        index, found, out = pd.Index(values["key"].to_numpy()), values["value"].to_numpy(), []
         for rows in _slices(texts["text"]):
             part = texts.iloc[rows]
             words, coded = [_text_words(t) for t in part["text"]], [coded_text(t) for t in part["text"]]
-            index, found = tables[True]
             n = found[index.get_indexer(np.concatenate(words))]
-            index, found = tables[False]
             log_p = found[index.get_indexer(_text_windows(coded))]
             n_tokens, n_bytes = np.array(list(map(len, words))), np.array(list(map(len, coded)))
             per_text = lambda x, sizes: np.add.reduceat(x, np.cumsum(sizes) - sizes)

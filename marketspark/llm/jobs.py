@@ -21,7 +21,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def bound_batches(spark: SparkSession) -> None:
     """Hand texts to Python in batches of bounded bytes, since their lengths differ widely."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20000")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
