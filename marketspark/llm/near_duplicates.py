@@ -3,8 +3,8 @@
 A document is the set of its word shingles. Two small collections of short
 minhash groups are computed; a table key joins one group of each, so m groups on
 either side give m * m tables for 2 * m groups of hashing. Documents that share a
-key are candidates. Each bucket compares its members with two of them only, its
-smallest id and one picked by a hash that differs from bucket to bucket, so the
+key are candidates. Each bucket compares its members with three of them only, its
+smallest id and two picked by a hash that differs from bucket to bucket, so the
 candidates grow with the bucket and not with its square; the tables together
 still connect what belongs together. Every candidate is confirmed on the full
 shingle sets.
@@ -81,8 +81,10 @@ def _candidates(classes: DataFrame, similarity: int) -> DataFrame:
     keys = classes.select("id", "n", F.explode(tables).alias("bucket"))
     leaders = keys.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("members"), F.min(member).alias("first"),
-        F.min(F.struct(F.xxhash64("bucket", "id"), "id", "n")).alias("any")) \
-        .where("members > 1").select("bucket", F.array("first", F.struct("any.id", "any.n")).alias("leaders"))
+        F.min(F.struct(F.xxhash64("bucket", "id"), "id", "n")).alias("low"),
+        F.max(F.struct(F.xxhash64("bucket", "id"), "id", "n")).alias("high")) \
+        .where("members > 1").select("bucket", F.array_distinct(F.array(
+            "first", F.struct("low.id", "low.n"), F.struct("high.id", "high.n"))).alias("leaders"))
     pairs = keys.join(leaders, "bucket").select("id", "n", F.explode("leaders").alias("to"))
     return pairs.where(F.col("id") != F.col("to.id")) \
         .where(100 * F.least("n", "to.n") >= similarity * F.greatest("n", "to.n")) \
