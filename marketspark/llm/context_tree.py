@@ -181,6 +181,8 @@ def _block_units(block: pd.DataFrame) -> pd.DataFrame:
             for found in (np.concatenate([_text_words(t) for t in texts]), _text_windows([coded_text(t) for t in texts])):
                 keys, n = np.unique(found, return_counts=True)
                 parts.append((keys, n * (not held_out)))
+        if len(parts) >= 12:  # keeps what waits to be merged small
+            parts = [_counted(parts)]
     return pd.DataFrame(dict(zip(("key", "n"), _counted(parts)))).assign(block=block["block"].iloc[0])
 
 
