@@ -60,16 +60,24 @@ def best_overlap(document: np.ndarray, item: np.ndarray, shift: int, min_words:
 
 
 def _item_seeds(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item_words, item_at, seed) of every mask at every position."""
+    """(item_id, words, at, seeds) of each item: the seeds of all masks with their positions."""
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for item_id, text in zip(batch["item_id"], batch["text"]):
                 words = word_hashes(text)
-                for _, found in _seeds(words):
-                    yield pd.DataFrame({"item_id": item_id, "item_words": [as_long(words)] * len(found),
-                                        "item_at": np.arange(len(found)), "seed": as_long(found)})
-    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    return items.mapInPandas(seeds, "item_id long, item_words array<long>, item_at int, seed long")
+                found = [f for _, f in _seeds(words)]
+                rows.append((item_id, as_long(words), np.concatenate([np.arange(len(f)) for f in found]),
+                             as_long(np.concatenate(found))))
+            yield pd.DataFrame(rows, columns=["item_id", "words", "at", "seeds"])
+    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").dropDuplicates()
+    return items.mapInPandas(seeds, "item_id long, words array<long>, at array<int>, seeds array<long>")
+
+
+def _exploded(rows: DataFrame, name: str) -> DataFrame:
+    """(name, at, seed), one row per seed."""
+    return rows.select(name, F.explode(F.arrays_zip("at", "seeds")).alias("s")) \
+        .select(name, F.col("s.at").alias("at"), F.col("s.seeds").alias("seed"))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS,
@@ -78,13 +86,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WO
 
     One row per document row key and item, for the longest copy; ``start`` counts words from 0.
     Null and blank texts and items of fewer than five words overlap with nothing.
-    Repeated documents share a key and are reported once; repeated items count as one.
+    Repeated documents share a key and are reported once; so are items that share an id.
     """
     items = saved(_item_seeds(benchmark), "benchmark-seeds")
+    item_seeds = _exploded(items, "item_id").withColumnRenamed("at", "item_at")
     bits = np.zeros((_PROBES, FILTER_BITS), bool)
     for k in range(_PROBES):  # at most FILTER_BITS numbers each, however large the benchmark
         place = F.shiftrightunsigned("seed", k * 20).bitwiseAND(F.lit(FILTER_BITS - 1))
-        bits[k, items.select(place.cast("int").alias("p")).distinct().toPandas()["p"].to_numpy()] = True
+        bits[k, item_seeds.select(place.cast("int").alias("p")).distinct().toPandas()["p"].to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits, axis=1, bitorder="little"))
 
     def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,9 +117,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WO
     keyed = docs.select("doc_id", F.to_json(row_key(F.col("doc_id"), F.col("text"))).alias("key"), "text")
     hit = saved(keyed.mapInPandas(
         passing, "doc_id long, key string, words array<long>, at array<int>, seeds array<long>"), "seed-hits")
-    seeds = hit.select("key", F.explode(F.arrays_zip("at", "seeds")).alias("s")) \
-        .select("key", F.col("s.at").alias("at"), F.col("s.seeds").alias("seed"))
-    shifts = seeds.join(items.select("item_id", "item_at", "seed"), "seed") \
+    shifts = _exploded(hit, "key").join(item_seeds, "seed") \
         .select("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
     @F.pandas_udf("struct<start:int,n_words:int,n_equal:int>")
@@ -120,7 +127,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WO
         return pd.DataFrame(found, columns=["start", "n_words", "n_equal"]).astype("Int32")
 
     texts = hit.dropDuplicates(["key"]).select("key", "doc_id", "words")
-    item_texts = items.dropDuplicates(["item_id"]).select("item_id", "item_words")
+    item_texts = items.select("item_id", F.col("words").alias("item_words"))
     checked = shifts.join(texts, "key").join(item_texts, "item_id") \
         .select("key", "doc_id", "item_id", compare("words", "item_words", "shift").alias("o")).where("o.start IS NOT NULL")
     longest = F.max(F.struct("o.n_words", "o.n_equal", (-F.col("o.start")).alias("start"))).alias("o")
