@@ -51,18 +51,3 @@ def trailing(w: WindowSpec, n: int) -> WindowSpec:
 def forward_ffill(c: Column, w: WindowSpec) -> Column:
     """Latest non-null value at or before the row (carried forward without limit)."""
     return F.last(c, ignorenulls=True).over(cumulative(w))
-
-
-def full_window(agg, c: Column, w: WindowSpec, n: int) -> Column:
-    """``agg(c)`` over the trailing n rows, NULL unless all n rows exist with a value.
-
-    The ``count`` guard shares the frame with the aggregate, so Spark fills
-    both in one pass over the frame.
-    """
-    frame = trailing(w, n)
-    return F.when(F.count(c).over(frame) == n, agg(c).over(frame))
-
-
-def strictly_greater_flag(a: Column, b: Column) -> Column:
-    """1 if a > b, else 0; a missing side gives 0."""
-    return F.coalesce((a > b).cast("int"), F.lit(0))

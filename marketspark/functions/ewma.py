@@ -13,7 +13,8 @@ is cut into blocks of B rows (row index i, block b = i div B, offset j = i mod B
 
 where S_b(j) is the running sum of ``x * q^-j'`` inside block b. Terms from
 blocks before b - 1 weigh less than q^B, which B is chosen to make negligible
-(below 1e-17) while q^-B stays far from overflow. The denominator uses 1 in
+(below 1e-17 of a value in row t) while q^-B stays far from overflow. A row
+without a value takes the last ratio, so no gap is too long. The denominator uses 1 in
 place of x. Every step is a window over the series' own partition, so the job
 adds no exchange and stays inside whole-stage code generation.
 """
@@ -115,7 +116,8 @@ def add_ewmas(df: DataFrame, specs: list[tuple[str, str, float]], key: str = "Ti
                                      F.lit(0.0)).alias(f"_{out}_c{part}"))
     df = df.select("*", *stage3)
 
-    # 3. combine, divide, and repeat the last value where every weight has decayed
+    # 3. combine and divide on rows with a value, where older blocks are negligible;
+    # a row without one repeats the last ratio, however long the gap
     ratios = []
     for out, src, span in specs:
         q = decay(span)
@@ -126,7 +128,7 @@ def add_ewmas(df: DataFrame, specs: list[tuple[str, str, float]], key: str = "Ti
         lnq = math.log(q)
         num = F.exp(j * lnq) * F.col(f"_{out}_sn") + F.exp((j + rows) * lnq) * F.col(f"_{out}_csn")
         den = F.exp(j * lnq) * F.col(f"_{out}_sd") + F.exp((j + rows) * lnq) * F.col(f"_{out}_csd")
-        ratios.append(F.when(den > 0, num / den).alias(f"_{out}_r"))
+        ratios.append(F.when(x.isNotNull() & (den > 0), num / den).alias(f"_{out}_r"))
     df = df.select("*", *ratios)
     df = df.select("*", *[F.last(f"_{out}_r", ignorenulls=True).over(run_series).alias(out)
                           for out, _, _ in specs])

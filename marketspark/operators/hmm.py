@@ -96,6 +96,22 @@ def forward(model: GaussianHMM, log_b: np.ndarray):
     return alpha, scale, float(np.log(scale).sum() + shift.sum())
 
 
+def filtered(model: GaussianHMM, z: np.ndarray) -> np.ndarray:
+    """T x K probabilities of the state at each row given the rows so far.
+
+    Computed in logarithms, so rows sum to 1 however unlikely an observation is.
+    """
+    log_b, log_a = log_densities(z, model.means, model.covs), _log(model.trans)
+    out, at = np.empty_like(log_b), _log(model.start)
+    for t in range(len(z)):
+        if t:
+            at = np.logaddexp.reduce(at[:, None] + log_a, axis=0)
+        at = at + log_b[t]
+        at -= np.logaddexp.reduce(at)
+        out[t] = np.exp(at)
+    return out / out.sum(axis=1, keepdims=True)
+
+
 def log_likelihood(model: GaussianHMM, z: np.ndarray) -> float:
     """Log density of the whole sequence, summed over all state paths."""
     return forward(model, log_densities(z, model.means, model.covs))[2]

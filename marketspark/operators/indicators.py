@@ -170,16 +170,15 @@ def per_ticker_features(bars: DataFrame, key: str = "Ticker", order: str = "Date
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
-def ewma_columns(bars: DataFrame, spans: dict[str, float], key: str = "Ticker",
-                 order: str = "Date", close: str = "Close") -> DataFrame:
-    """Add an EWMA of the clean close per ``{column: span}``."""
-    w = series_window(key)
-    df = bars.withColumn("_x", finite(F.col(close))).withColumn("_i", F.row_number().over(w) - 1)
-    df = add_ewmas(df, [(c, "_x", s) for c, s in spans.items()], key=key, index="_i")
-    return df.drop("_x", "_i")
-
-
-def select_columns(df: DataFrame, columns: list[str], key: str = "Ticker",
-                   order: str = "Date") -> DataFrame:
-    return df.select(key, order, *columns)
+def volume_indicators(bars: DataFrame, rows: int = 20) -> DataFrame:
+    """Ticker, Date, mean Volume of the last ``rows`` rows and the row's ratio to it.
 
+    The mean is NULL unless all rows exist and have a volume; the ratio is also
+    NULL where the mean is 0, as in series that trade without volume.
+    """
+    frame = trailing(series_window("Ticker"), rows)
+    volume = F.col("Volume")
+    mean = F.when(F.count(volume).over(frame) == rows, F.avg(volume).over(frame))
+    out = bars.select("Ticker", "Date", "Volume", mean.alias(f"volume_sma_{rows}"))
+    return out.select("Ticker", "Date", f"volume_sma_{rows}",
+                      F.try_divide(volume, f"volume_sma_{rows}").alias("volume_ratio"))

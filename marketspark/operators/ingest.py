@@ -72,51 +72,92 @@ def high_water_marks(stored: DataFrame) -> DataFrame:
             .withColumn("resume_date", F.date_add("last_date", 1)))
 
 
-def file_marks(tagged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """One row per landed file of a registered ticker with ``prior_max``: the
-    latest day of that ticker in the stored history or in files replayed
-    before it.
-
-    The stored history enters as one extra row per ticker (its last stored
-    date) that sorts before every landed file, so the stored mark reaches the
-    bars through the same per-file rows and no join on the ticker alone is
-    needed.
+def history_marks(stored: DataFrame) -> DataFrame:
+    """One mark per stored ticker: its last day, as a file that comes before all landed ones."""
+    return stored.groupBy("Ticker").agg(F.max("Date").alias("last_day")).select(
+        "Ticker", F.lit(None).cast("timestamp").alias("delivered_at"),
+        F.lit(None).cast("string").alias("source_file"), "last_day")
+
+
+def file_marks(tagged: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """One row per file of a registered ticker with the last bar day it holds.
+
+    ``marks`` adds the stored history and files known from before, also where
+    more rows of such a file land now.
     """
-    files = tagged.groupBy("Ticker", *_FILE_ORDER).agg(F.max("Date").alias("_file_max"))
-    if stored is not None:
-        history = stored.groupBy("Ticker").agg(F.max("Date").alias("_file_max")).select(
-            "Ticker", F.lit(None).cast("timestamp").alias("delivered_at"),
-            F.lit(None).cast("string").alias("source_file"), "_file_max")
-        files = files.unionByName(history)
-    earlier = (Window.partitionBy("Ticker")
-               .orderBy(*[F.col(c).asc_nulls_first() for c in _FILE_ORDER])
-               .rowsBetween(Window.unboundedPreceding, -1))
-    return (files.select("Ticker", *_FILE_ORDER,
-                         F.max("_file_max").over(earlier).alias("prior_max"))
-            .where(F.col("source_file").isNotNull()))
+    days = tagged.where(F.col("Ticker").isNotNull() & F.col("Date").isNotNull()).select(
+        "Ticker", *_FILE_ORDER, F.col("Date").alias("last_day"))
+    if marks is not None:
+        days = days.unionByName(marks)
+    return days.groupBy("Ticker", *_FILE_ORDER).agg(F.max("last_day").alias("last_day"))
+
 
+def latest_marks(files: DataFrame) -> DataFrame:
+    """At most two marks per ticker: its latest file, and all earlier ones as history."""
+    place = F.row_number().over(Window.partitionBy("Ticker").orderBy(
+        *[F.col(c).desc_nulls_last() for c in _FILE_ORDER]))
+    ranked = files.withColumn("_place", place)
+    return ranked.groupBy("Ticker", *[F.when(F.col("_place") == 1, F.col(c)).alias(c) for c in _FILE_ORDER]) \
+        .agg(F.max("last_day").alias("last_day"))
 
-def mark_acceptance(tagged: DataFrame, stored: DataFrame | None,
-                    start: str = DEFAULT_START) -> DataFrame:
+
+def mark_acceptance(tagged: DataFrame, stored: DataFrame | None, start: str = DEFAULT_START,
+                    marks: DataFrame | None = None) -> DataFrame:
     """Add ``accepted`` to registered bars, per the replay rule.
 
-    ``stored`` may be None for a first load with an empty store.
+    ``stored`` may be None for a first load with an empty store; ``marks``
+    stands for the history of a replay that goes on.
     """
-    marks = file_marks(tagged, stored)
-    df = tagged.join(marks, ["Ticker", *_FILE_ORDER], "left")
+    if marks is None and stored is not None:
+        marks = history_marks(stored)
+    earlier = (Window.partitionBy("Ticker")
+               .orderBy(*[F.col(c).asc_nulls_first() for c in _FILE_ORDER])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    prior = (file_marks(tagged, marks)
+             .select("Ticker", *_FILE_ORDER, F.max("last_day").over(earlier).alias("prior_max"))
+             .where(F.col("source_file").isNotNull()))
+    df = tagged.join(prior, ["Ticker", *_FILE_ORDER], "left")
     d = F.col("Date")
     accepted = ((d >= F.lit(start).cast("date"))
                 & (F.col("prior_max").isNull() | (d > F.col("prior_max"))))
     return df.withColumn("accepted", accepted).drop("prior_max")
 
 
+def classify_feed(feed: DataFrame, instruments: DataFrame, stored: DataFrame | None,
+                  start: str = DEFAULT_START, marks: DataFrame | None = None) -> DataFrame:
+    """Every distinct landed row with its Ticker and the ``reason`` it is not loaded.
+
+    header: not a bar; unregistered: no registry symbol; not_new: an old gap,
+    re-send or revision; NULL: the refresh accepts the bar. Landed rows are
+    parsed once and keep their number through both joins.
+    """
+    reg = registry(instruments).withColumnRenamed("symbol", "_symbol").where("_symbol IS NOT NULL")
+    parsed = parse_feed(feed)
+    tagged = parsed.join(reg, F.col("is_bar") & (F.col("symbol") == F.col("_symbol")), "left").drop("_symbol")
+    marked = mark_acceptance(tagged, stored, start, marks)
+    reason = (F.when(~F.col("is_bar"), "header").when(F.col("Ticker").isNull(), "unregistered")
+              .when(~F.col("accepted"), "not_new"))
+    return marked.withColumn("reason", reason).drop("accepted", "is_bar")
+
+
+def accepted_of(classified: DataFrame) -> DataFrame:
+    """Bars a refresh appends: Ticker, Date, prices, source_file, delivered_at."""
+    return classified.where(F.col("reason").isNull()).select(
+        "Ticker", "Date", *PRICE_COLUMNS, "Volume", "source_file", "delivered_at")
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """Landed rows a refresh sets aside, with the reason."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "source_file", "symbol", F.col("raw_date").alias("Date"), "reason")
+
+
 def accepted_bars(feed: DataFrame, instruments: DataFrame, stored: DataFrame | None,
                   start: str = DEFAULT_START) -> DataFrame:
-    """Bars a refresh appends: Ticker, Date, prices, source_file, delivered_at."""
+    """The accepted rows alone; other landed rows are dropped before the replay."""
     tagged = tag_tickers(vendor_bars(parse_feed(feed)), instruments)
     marked = mark_acceptance(tagged, stored, start)
-    return marked.where(F.col("accepted")).select(
-        "Ticker", "Date", *PRICE_COLUMNS, "Volume", "source_file", "delivered_at")
+    return accepted_of(marked.where(F.col("accepted")).withColumn("reason", F.lit(None).cast("string")))
 
 
 def refreshed_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -146,22 +187,8 @@ def merge_keep_first(stored: DataFrame, feed: DataFrame, instruments: DataFrame)
 
 def feed_rejects(feed: DataFrame, instruments: DataFrame, stored: DataFrame | None,
                  start: str = DEFAULT_START) -> DataFrame:
-    """Distinct landed rows a refresh does not load, with the reason.
-
-    header: not a bar; unregistered: no registry symbol; not_new: an old gap,
-    re-send or revision.
-    """
-    parsed = parse_feed(feed)
-    tagged = tag_tickers(vendor_bars(parsed), instruments)
-    marked = mark_acceptance(tagged, stored, start)
-    headers = parsed.where(~F.col("is_bar")).select(
-        "source_file", "symbol", "raw_date", F.lit("header").alias("reason"))
-    unregistered = (vendor_bars(parsed).join(registry(instruments), "symbol", "left_anti")
-                    .select("source_file", "symbol", "raw_date", F.lit("unregistered").alias("reason")))
-    stale = marked.where(~F.col("accepted")).select(
-        "source_file", "symbol", "raw_date", F.lit("not_new").alias("reason"))
-    return (headers.unionByName(unregistered).unionByName(stale)
-            .withColumnRenamed("raw_date", "Date"))
+    """Distinct landed rows a refresh does not load, with the reason."""
+    return rejects_of(classify_feed(feed, instruments, stored, start))
 
 
 def latest_attempts(deliveries: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from marketspark.schemas import MODEL_COLUMNS, MODEL_FEATURES, REGIME_MODELS
 ANCHOR = "SP500"
 N_STATES = 5
 MAX_ITER = 100
-SEED = 15
 MIN_ROWS_PER_TICKER = 250
 RANK_BY = "volatility_30d"
 
@@ -33,6 +32,12 @@ DECODED = T.StructType([
     T.StructField("state", T.IntegerType()),
     T.StructField(RANK_BY, T.DoubleType()),
 ])
+FILTERED = T.StructType([
+    T.StructField("model_key", T.StringType()),
+    T.StructField("Date", T.DateType()),
+    T.StructField("probabilities", T.ArrayType(T.DoubleType())),
+    T.StructField("state", T.IntegerType()),
+])
 SCORED = T.StructType([
     T.StructField("model_key", T.StringType()),
     T.StructField("rows", T.LongType()),
@@ -77,8 +82,8 @@ def standardize(obs: DataFrame, models: DataFrame, names: list[str] = MODEL_FEAT
     training statistics."""
     m = models.select("model_key", F.col("ticker").alias("Ticker"), "features", "center", "scale")
     joined = obs.withColumn("_x", _feature_map(names)).join(m, "Ticker")
-    z = F.transform("features", lambda f, i: (F.element_at(F.col("_x"), f) - F.col("center")[i])
-                    / F.col("scale")[i])
+    z = F.transform("features", lambda f, i: F.try_divide(
+        F.element_at(F.col("_x"), f) - F.col("center")[i], F.col("scale")[i]))
     return joined.select("model_key", "Date", z.alias("z"))
 
 
@@ -150,9 +155,12 @@ def series_partitions(spark) -> int:
 
 
 def _cogroup(obs: DataFrame, models: DataFrame, fn, schema) -> DataFrame:
+    """Run ``fn`` once per model, with the observations of its ticker (none if it has no rows)."""
     m = models.select(*MODEL_COLUMNS)
-    return (obs.groupBy("Ticker").cogroup(m.groupBy("ticker"))
-            .applyInPandas(fn, schema=schema))
+    owned = obs.join(m.select(F.col("model_key").alias("_model"), F.col("ticker").alias("Ticker")), "Ticker")
+    parts = series_partitions(obs.sparkSession)
+    return (owned.repartition(parts, "_model").groupBy("_model")
+            .cogroup(m.repartition(parts, "model_key").groupBy("model_key")).applyInPandas(fn, schema=schema))
 
 
 def decode_states(obs: DataFrame, models: DataFrame) -> DataFrame:
@@ -169,6 +177,24 @@ def score_models(obs: DataFrame, models: DataFrame) -> DataFrame:
                          F.try_divide(F.col("log_likelihood"), F.col("rows")).alias("per_row"))
 
 
+def _filter_group(key, obs_pdf: pd.DataFrame, models_pdf: pd.DataFrame) -> pd.DataFrame:
+    obs_pdf = obs_pdf.sort_values("Date")
+    if obs_pdf.empty:
+        return pd.DataFrame({f.name: pd.Series(dtype=object) for f in FILTERED.fields})
+    row = models_pdf.iloc[0]
+    model, center, scale, names = _model_from_row(row)
+    chances = hmm.filtered(model, (_observations(obs_pdf, names) - center) / scale)
+    return pd.DataFrame({"model_key": row["model_key"], "Date": obs_pdf["Date"].to_numpy(),
+                         "probabilities": list(chances), "state": chances.argmax(axis=1).astype("int32")})
+
+
+def filter_states(obs: DataFrame, models: DataFrame) -> DataFrame:
+    """Per model and observation row: the probability of each state given the rows
+    so far, the likeliest state (the lowest on a tie) and its stored rank."""
+    return relabel(_cogroup(obs, models, _filter_group, FILTERED), models).select(
+        "model_key", "Date", "probabilities", "state", "regime")
+
+
 def state_profile(decoded: DataFrame) -> DataFrame:
     """Per model and visited state: rows and mean unscaled volatility_30d."""
     return decoded.groupBy("model_key", "state").agg(

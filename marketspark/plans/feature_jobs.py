@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators.indicators import per_ticker_features
+from marketspark.operators.indicators import per_ticker_features, volume_indicators
 from marketspark.plans.features import build_features, features_in_range, latest_snapshot, \
     write_table
 from marketspark.session import run_dir
@@ -28,6 +28,11 @@ def calendar_features(spark: SparkSession, base: str) -> DataFrame:
     return _per_ticker(spark, base, ["day_of_week", "month", "quarter"])
 
 
+def volume_features(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing 20-row mean volume and each row's volume relative to it."""
+    return volume_indicators(read_bars(spark, base))
+
+
 def simple_returns(spark: SparkSession, base: str) -> DataFrame:
     """1-, 5- and 21-row simple returns of the carried-forward close."""
     return _per_ticker(spark, base, ["return", "return_5d", "return_21d"])

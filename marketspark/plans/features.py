@@ -24,11 +24,12 @@ from marketspark.operators.indicators import per_ticker_features
 
 def build_features(bars: DataFrame, check_series: bool = True,
                    tickers: DataFrame | None = None,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, ticker: str | None = None) -> DataFrame:
     """Bars plus all 35 feature and label columns, in the table's column order.
 
     With ``tickers`` (a one-column ``Ticker`` table) only those tickers' rows
     are returned; the calendar and cross-market features still use every bar.
+    ``ticker`` does the same for one name, as a filter that reaches the scan.
     With ``partitions`` the per-ticker rows are hash-partitioned on Ticker into
     that many partitions (instead of the adaptive shuffle count), a layout
     later per-ticker steps reuse.
@@ -36,6 +37,8 @@ def build_features(bars: DataFrame, check_series: bool = True,
     if check_series:
         require_series(bars)
     own = bars if tickers is None else bars.join(tickers, "Ticker", "left_semi")
+    if ticker is not None:
+        own = own.where(F.col("Ticker") == ticker)
     if partitions:
         own = own.repartition(partitions, "Ticker")
     per_ticker = per_ticker_features(own)

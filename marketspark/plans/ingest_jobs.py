@@ -8,7 +8,6 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketspark.operators import ingest
 from marketspark.schemas import BAR_COLUMNS, BARS, PRICE_COLUMNS
@@ -75,20 +74,22 @@ def run_refresh(spark: SparkSession, store: str, feed: DataFrame, instruments: D
                 deliveries: DataFrame | None, work: str) -> dict[str, str]:
     """Refresh the Ticker-partitioned bar table at ``store`` in place.
 
-    Writes the load report and a one-row summary (total rows, distinct
-    tickers) under ``work``; returns their paths.
+    Writes every landed row with the reason it was set aside, the load report
+    and a one-row summary (total rows, distinct tickers) under ``work``;
+    returns their paths.
     """
     stored = read_bar_store(spark, store)
-    new_path = f"{work}/accepted"
-    ingest.accepted_bars(feed, instruments, stored).write.mode("overwrite").parquet(new_path)
-    new = spark.read.parquet(new_path)
+    landed_path = f"{work}/landed"
+    ingest.classify_feed(feed, instruments, stored).write.mode("overwrite").parquet(landed_path)
+    new = ingest.accepted_of(spark.read.parquet(landed_path))
     report_path = f"{work}/load_report"
     ingest.load_report(instruments, stored, new, deliveries).write.mode("overwrite") \
         .parquet(report_path)
     merge_into_store(spark, store, new, f"{work}/staging", staged=True)
     summary_path = f"{work}/summary"
     store_summary(spark, store).write.mode("overwrite").parquet(summary_path)
-    return {"bars": store, "load_report": report_path, "summary": summary_path}
+    return {"bars": store, "landed": landed_path, "load_report": report_path,
+            "summary": summary_path}
 
 
 def seed_store(spark: SparkSession, base: str, store: str) -> None:
@@ -112,13 +113,10 @@ def refresh_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def load_report(spark: SparkSession, base: str) -> DataFrame:
     """Per registered ticker: rows found and added, status and last download."""
-    work = run_dir(spark, "refresh")
-    store = f"{work}/bars"
-    seed_store(spark, base, store)
     feed, instruments = _inputs(spark, base)
-    paths = run_refresh(spark, store, feed, instruments,
-                        read_table(spark, base, "deliveries"), work)
-    return spark.read.parquet(paths["load_report"])
+    stored = read_bars(spark, base)
+    return ingest.load_report(instruments, stored, ingest.accepted_bars(feed, instruments, stored),
+                              read_table(spark, base, "deliveries"))
 
 
 def initial_load_bars(spark: SparkSession, base: str) -> DataFrame:
@@ -140,7 +138,3 @@ def bars_csv_export(spark: SparkSession, base: str) -> DataFrame:
     path = f"{run_dir(spark, 'csv-export')}/bars_csv"
     write_csv(read_bars(spark, base).select(*BAR_COLUMNS), path, sort_by=["Ticker", "Date"])
     return read_csv(spark, path, BARS)
-
-
-def summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(F.col("total_rows"), F.col("distinct_tickers"))

@@ -23,10 +23,8 @@ def observations(bars: DataFrame, tickers: DataFrame | None = None,
                  ticker: str | None = None) -> DataFrame:
     """Model input rows of the given tickers (all when both are None),
     hash-partitioned on Ticker for the per-series kernels."""
-    if ticker is not None:
-        tickers = bars.sparkSession.createDataFrame([(ticker,)], "Ticker string")
     parts = R.series_partitions(bars.sparkSession)
-    return R.model_input(build_features(bars, tickers=tickers, partitions=parts))
+    return R.model_input(build_features(bars, tickers=tickers, partitions=parts, ticker=ticker))
 
 
 def _model_tickers(models: DataFrame) -> DataFrame:
@@ -45,7 +43,8 @@ def regimes_of(bars: DataFrame, models: DataFrame) -> DataFrame:
 def anchor_regimes(bars: DataFrame, models: DataFrame, anchor: str = R.ANCHOR) -> DataFrame:
     """Date and regime of the anchor model's observation rows."""
     model = R.anchor_model(models, anchor)
-    return regimes_of(bars, model).select("Date", "regime")
+    decoded_rows = R.decode_states(observations(bars, ticker=anchor), model)
+    return R.relabel(decoded_rows, model).select("Date", "regime")
 
 
 def with_regime(df: DataFrame, bars: DataFrame, models: DataFrame,
@@ -140,13 +139,17 @@ def label_regime_table(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def _fit_and_store(spark: SparkSession, obs: DataFrame, min_rows: int, name: str) -> DataFrame:
-    path = f"{run_dir(spark, name)}/regime_models"
-    save_models(R.fit_models(obs, min_rows=min_rows), path)
-    models = load_models(spark, path)
-    bad = validate_models(models).where(~F.col("ok")).collect()
-    if bad:
-        raise RuntimeError(f"fitted regime models failed checks: {[(r[0], r[2]) for r in bad]}")
-    return models
+    """Fit and store models; those that fail a check are listed in a ``failed_checks`` table beside them."""
+    work = run_dir(spark, name)
+    save_models(R.fit_models(obs, min_rows=min_rows), f"{work}/regime_models")
+    return passing_models(load_models(spark, f"{work}/regime_models"), f"{work}/failed_checks")
+
+
+def passing_models(models: DataFrame, failures: str) -> DataFrame:
+    """The models that pass all checks; the others' first failures are written to ``failures``."""
+    validate_models(models).where(~F.col("ok")).write.parquet(failures)
+    failed = models.sparkSession.read.parquet(failures).select("model_key")
+    return models.join(failed, "model_key", "left_anti").select(*models.columns)
 
 
 def fit_regime_model(spark: SparkSession, base: str, ticker: str = R.ANCHOR) -> DataFrame:
@@ -185,6 +188,13 @@ def regime_model_log_likelihood(spark: SparkSession, base: str) -> DataFrame:
     return R.score_models(obs, models)
 
 
+def regime_forward_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """State probabilities of each stored model per date, from observations up to that date."""
+    models = read_models(spark, base)
+    obs = observations(read_bars(spark, base), _model_tickers(models))
+    return R.filter_states(obs, models)
+
+
 def regime_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Runs of consecutive observation rows in one regime, per stored model."""
     return R.episodes(regimes_of(read_bars(spark, base), read_models(spark, base)))

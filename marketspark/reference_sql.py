@@ -19,12 +19,3 @@ def reference_sql(name: str) -> str:
         if path.is_file():
             return path.read_text()
     raise KeyError(f"no reference SQL for {name!r}")
-
-
-def available() -> list[str]:
-    names = []
-    for pkg in _PACKAGES:
-        for entry in resources.files(pkg).iterdir():
-            if entry.name.endswith(".sql"):
-                names.append(entry.name[:-4])
-    return sorted(names)

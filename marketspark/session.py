@@ -54,8 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path.rstrip("/")
 
 

@@ -38,24 +38,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_bars(spark: SparkSession, base: str, table: str = "stored_bars") -> DataFrame:
     """The stored bar table, one row per (Ticker, Date).
 
-    The table's key is unique, so no de-duplication shuffle is added here; use
-    :func:`dedupe_bars` for inputs that may hold copies of a bar.
+    The table's key is unique, so no de-duplication shuffle is added here.
     """
     return read_table(spark, base, table)
 
 
-def dedupe_bars(bars: DataFrame) -> DataFrame:
-    """Collapse copies of a (Ticker, Date) bar into one row (min of the row struct)."""
-    rest = [c for c in schemas.BAR_COLUMNS if c not in ("Ticker", "Date")]
-    return (bars.groupBy("Ticker", "Date")
-            .agg(F.min(F.struct(*rest)).alias("_r"))
-            .select(*[F.col("Date"), *[F.col(f"_r.{c}").alias(c) for c in rest[:5]],
-                      F.col("Ticker")]))
-
-
-def read_instruments(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "instruments")
-
-
 def read_models(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "regime_models")

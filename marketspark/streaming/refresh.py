@@ -1,13 +1,16 @@
 """Continuous bar refresh: landed feed files streamed into the bar table.
 
 Each micro-batch is replayed with the batch rules of
-:mod:`marketspark.operators.ingest`, with per-ticker marks (the latest bar day
-seen so far, starting from the stored history) as state. Every output of
-batch N lives under a folder keyed by N and is overwritten when Spark replays
-that batch after a restart, and batch N reads the marks batch N - 1 wrote, so
-each landed file is applied exactly once whatever the micro-batch boundaries
-and however often the job stops. Header lines, unregistered symbols and stale
-re-sends go to a quarantine folder with their reason.
+:mod:`marketspark.operators.ingest`. A batch can end inside a vendor file, so the
+state keeps two marks per ticker: the last day of everything before its latest
+file, against which the rest of that file is judged, and the latest file with its
+own last day. The days already accepted from the latest file are kept too, so a
+file that lands again counts once.
+
+Every landed row is written once, with the reason it was set aside if it was,
+under a folder keyed by the batch; Spark overwrites it when it replays the batch
+after a restart. The state of a batch goes to one of two folders in turn, so the
+state before it stays until the batch is done and old states do not pile up.
 """
 
 from __future__ import annotations
@@ -17,15 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators import ingest
-from marketspark.schemas import BAR_COLUMNS, BAR_FEED, BARS
+from marketspark.schemas import BAR_FEED, BARS
 
+_DAY = ["Ticker", "source_file", "delivered_at", "Date"]
 
-def _marks_path(state: str, batch_id: int) -> str:
-    return f"{state}/marks/batch={batch_id}"
 
-
-def _initial_marks(stored: DataFrame) -> DataFrame:
-    return stored.groupBy("Ticker").agg(F.max("Date").alias("mark"))
+def _state(state: str, name: str, batch_id: int) -> str:
+    return f"{state}/{name}/{batch_id % 2}"
 
 
 def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, stored: DataFrame,
@@ -33,24 +34,24 @@ def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, stored: D
                   start: str = ingest.DEFAULT_START) -> None:
     """Apply one micro-batch of landed rows; idempotent per batch id."""
     if batch_id == 0:
-        marks = _initial_marks(stored)
+        marks = ingest.history_marks(stored)
+        taken = spark.createDataFrame([], "Ticker string, source_file string, delivered_at timestamp, Date date")
     else:
-        marks = spark.read.parquet(_marks_path(state, batch_id - 1))
-    prior = marks.select("Ticker", F.col("mark").alias("Date"))
-    parsed = ingest.parse_feed(feed)
-    tagged = ingest.tag_tickers(ingest.vendor_bars(parsed), instruments)
-    marked = ingest.mark_acceptance(tagged, prior, start).cache()
-    try:
-        marked.where(F.col("accepted")).select(*BAR_COLUMNS).write.mode("overwrite") \
-            .parquet(f"{out}/new/batch={batch_id}")
-        ingest.feed_rejects(feed, instruments, prior, start).write.mode("overwrite") \
-            .parquet(f"{out}/rejects/batch={batch_id}")
-        seen = marked.groupBy("Ticker").agg(F.max("Date").alias("_seen"))
-        updated = (marks.join(seen, "Ticker", "full_outer")
-                   .select("Ticker", F.greatest("mark", "_seen").alias("mark")))
-        updated.write.mode("overwrite").parquet(_marks_path(state, batch_id))
-    finally:
-        marked.unpersist()
+        marks = spark.read.parquet(_state(state, "marks", batch_id - 1))
+        taken = spark.read.parquet(_state(state, "taken", batch_id - 1))
+    landed_path = f"{out}/landed/batch={batch_id}"
+    again = taken.withColumn("_again", F.lit(True))
+    classified = ingest.classify_feed(feed, instruments, None, start, marks).join(again, _DAY, "left")
+    reason = F.coalesce("reason", F.when(F.col("_again"), "landed_again"))
+    classified.withColumn("reason", reason).drop("_again").write.mode("overwrite").parquet(landed_path)
+
+    landed = spark.read.parquet(landed_path)
+    latest = ingest.latest_marks(ingest.file_marks(landed, marks))
+    latest.write.mode("overwrite").parquet(_state(state, "marks", batch_id))
+    files = spark.read.parquet(_state(state, "marks", batch_id)).where("source_file IS NOT NULL")
+    days = taken.unionByName(landed.where("reason IS NULL").select(*_DAY))
+    days.join(files, ["Ticker", "source_file", "delivered_at"], "left_semi").select(*_DAY) \
+        .write.mode("overwrite").parquet(_state(state, "taken", batch_id))
 
 
 def start_refresh_stream(spark: SparkSession, landing: str, stored: DataFrame,
@@ -78,12 +79,12 @@ def start_refresh_stream(spark: SparkSession, landing: str, stored: DataFrame,
 def refreshed_table(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
     """Stored bars plus every bar the stream has accepted so far."""
     try:
-        new = spark.read.parquet(f"{out}/new").select(*BAR_COLUMNS)
+        new = ingest.accepted_of(spark.read.parquet(f"{out}/landed"))
     except AnalysisException:
         new = spark.createDataFrame([], BARS)
-    return stored.select(*BAR_COLUMNS).unionByName(new.select(*BAR_COLUMNS))
+    return ingest.refreshed_bars(stored, new)
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Landed rows the stream set aside, with their reason and batch."""
-    return spark.read.parquet(f"{out}/rejects")
+    """Landed rows the stream set aside, with their reason."""
+    return ingest.rejects_of(spark.read.parquet(f"{out}/landed"))
