@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["stored_bars", "bar_feed", "deliveries", "instruments", "regime_models", "cross_specs"]
+TABLES = ["stored_bars", "bar_feed", "deliveries", "instruments", "regime_models", "cross_specs", "corporate_actions"]
 
 
 def data_dir(sf: str) -> str:
