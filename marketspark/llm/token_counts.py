@@ -1,6 +1,7 @@
 """Token counts of whole documents under a public tokenizer.
 
-Short texts are encoded whole. A huge text is cut into overlapping chunks that
+A short text is counted whole, from its pieces between splice points, so that a
+piece that recurs is encoded once. A huge text is cut into overlapping chunks that
 Spark spreads over tasks. Each chunk is encoded with offsets and counts only the
 tokens between its two splice points. A splice point is a single space between
 two characters that are not white space: the tokenizer's split pattern always
@@ -24,6 +25,7 @@ from marketspark.llm.tables import row_key, saved
 CHUNK_CHARS = 40_000
 OVERLAP_CHARS = 256
 TOKEN_LIMIT = 1024
+MOST_PIECES = 300_000
 _SPLICE = re.compile(r"(?<=\S) (?=\S)")
 CHUNK_TYPE = "array<struct<part:int,text:string,core_start:int,core_end:int>>"
 
@@ -60,15 +62,41 @@ def core_tokens(encoding, core_start: int, core_end: int) -> int | None:
     return count
 
 
+class PieceCounts:
+    """Token counts of whole texts, from the pieces between their splice points.
+
+    A piece has the same tokens in every text, so it is encoded once. At most
+    ``MOST_PIECES`` are remembered at a time.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.first: dict[str, int] = {}  # pieces that start a text
+        self.later: dict[str, int] = {}  # pieces after a space, kept without it
+
+    def _learn(self, known: dict[str, int], pieces: set[str], before: str) -> None:
+        if len(known) > MOST_PIECES:
+            known.clear()
+        new = [p for p in pieces if p not in known]
+        for i in range(0, len(new), 1000):
+            part = new[i:i + 1000]
+            encoded = self.tokenizer.encode_batch_fast([before + p for p in part], add_special_tokens=False)
+            known.update(zip(part, map(len, encoded)))
+
+    def count(self, texts: list[str]) -> list[int]:
+        split = [_SPLICE.split(t) for t in texts]
+        self._learn(self.first, {s[0] for s in split}, "")
+        self._learn(self.later, {p for s in split for p in s[1:]}, " ")
+        return [self.first[s[0]] + sum(map(self.later.__getitem__, s[1:])) for s in split]
+
+
 def _whole_counts(definition: str):
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _tokenizer(definition)
+        counts = PieceCounts(_tokenizer(definition))
         for texts in batches:
-            counts = []
-            for i in range(0, len(texts), 64):
-                counts += map(len, tokenizer.encode_batch_fast(texts.iloc[i:i + 64].tolist(), add_special_tokens=False))
-            yield pd.Series(counts, dtype="int64")
+            found = [n for i in range(0, len(texts), 256) for n in counts.count(texts.iloc[i:i + 256].tolist())]
+            yield pd.Series(found, dtype="int64")
     return count
 
 
