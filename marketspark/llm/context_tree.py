@@ -26,7 +26,7 @@ from marketspark.llm.word_hashes import as_long, word_hashes
 DEPTH = 5
 ROOT_DEPTH = 2  # contexts of this depth are the roots of subtrees that separate tasks fill
 BLOCK_BYTES = 20 << 20
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _END = -1  # stands for the end of a text among word keys
 _WORD = np.int64(-1 << 63)  # this bit tells the keys of words from those of windows
 _HALF = np.log(0.5)
