@@ -8,7 +8,6 @@ the other kinds need a score of at least ``min_score``.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -136,8 +135,3 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
         F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(*ALWAYS))), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
         F.coalesce(F.array_max(F.transform("found", lambda s: s["score"])), F.lit(0.0)).alias("top_score"))
-
-
-def digest(spans: list[tuple[str, int, int, float]]) -> str:
-    """SHA-256 of the ALWAYS kinds' spans, as ``personal_data_report`` gives it."""
-    return hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b, _ in spans if k in ALWAYS).encode()).hexdigest()
