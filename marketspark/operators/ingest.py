@@ -28,6 +28,12 @@ _DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _FILE_ORDER = ["delivered_at", "source_file"]
 
 
+def trading_day(text: str = "Date") -> Column:
+    """The day named by the first ten characters of a vendor's date text, NULL on header lines."""
+    head = F.substring(F.col(text), 1, 10)
+    return F.when(head.rlike(_DAY_TEXT), F.try_to_date(head, "yyyy-MM-dd"))
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Typed view of landed vendor rows, one row per distinct landed row.
 
@@ -37,11 +43,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     identical rows, which collapse here (a shuffle keyed on file and date text,
     whose groups hold at most the copies of one row).
     """
-    head = F.substring(F.col("Date"), 1, 10)
-    day = F.when(head.rlike(_DAY_TEXT), F.try_to_date(head, "yyyy-MM-dd"))
     rows = feed.dropDuplicates(["source_file", "Date"])
     return rows.select(
-        "source_file", "symbol", F.col("Date").alias("raw_date"), day.alias("Date"),
+        "source_file", "symbol", F.col("Date").alias("raw_date"), trading_day().alias("Date"),
         *[finite(F.col(c)).alias(c) for c in PRICE_COLUMNS],
         "Volume", "batch_id", "delivered_at",
     ).withColumn("is_bar", F.col("Date").isNotNull())

@@ -1,10 +1,11 @@
-"""Jobs that check and correct the stored price history of a data folder."""
+"""Jobs that check, correct and backtest on the stored price history of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import history
+from marketspark.operators import backtest, history
+from marketspark.session import run_dir
 from marketspark.sources.tables import read_bars, read_table
 
 
@@ -23,3 +24,10 @@ def missing_sessions(spark: SparkSession, base: str) -> DataFrame:
 def adjust_bars_for_actions(spark: SparkSession, base: str) -> DataFrame:
     """Prices and returns adjusted for dividends and bonus issues."""
     return history.adjust_for_actions(read_bars(spark, base), read_table(spark, base, "corporate_actions"))
+
+
+def trend_strategy_backtest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Growth of a moving-average strategy per ticker; writes the equity of every date to ``out``."""
+    out = out or run_dir(spark, "trend-equity")
+    backtest.trend_equity(read_bars(spark, base)).write.parquet(out)
+    return backtest.strategy_summary(spark.read.parquet(out))

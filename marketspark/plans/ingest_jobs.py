@@ -8,7 +8,9 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketspark.functions.columns import finite
 from marketspark.operators import ingest
 from marketspark.schemas import BAR_COLUMNS, BARS, PRICE_COLUMNS
 from marketspark.session import run_dir
@@ -17,6 +19,7 @@ from marketspark.sources.bar_store import (
 )
 from marketspark.sources.csv_io import read_csv, write_csv
 from marketspark.sources.tables import read_bars, read_table
+from marketspark.sources.vendor import read_landed_files
 
 
 def _inputs(spark: SparkSession, base: str):
@@ -133,6 +136,13 @@ def initial_load_bars(spark: SparkSession, base: str) -> DataFrame:
     return read_bar_store(spark, store)
 
 
+def load_vendor_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed bars of all landed vendor CSV files under ``path``, equal rows once."""
+    prices = [finite(F.col(c)).alias(c) for c in PRICE_COLUMNS]
+    return read_landed_files(spark, path).select("source_file", "symbol", ingest.trading_day().alias("Date"), *prices, "Volume") \
+        .where(F.col("Date").isNotNull()).distinct()
+
+
 def bars_csv_export(spark: SparkSession, base: str) -> DataFrame:
     """Export the bar table as headered CSV in Ticker, Date order and read it back."""
     path = f"{run_dir(spark, 'csv-export')}/bars_csv"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.functions.columns import series_window
 from marketspark.operators import regimes as R
 from marketspark.operators.cross_market import attach_by_date
 from marketspark.operators.model_checks import validate_models
@@ -126,6 +127,12 @@ def attach_regimes(spark: SparkSession, base: str) -> DataFrame:
         "Ticker", "Date", "regime")
 
 
+def regime_targets(spark: SparkSession, base: str) -> DataFrame:
+    """The anchor market regime 5 and 10 rows ahead of each bar, NULL where it is unknown."""
+    ahead = [F.lead("regime", h).over(series_window()).alias(f"target_regime_{h}d") for h in (5, 10)]
+    return attach_regimes(spark, base).select("Ticker", "Date", *ahead)
+
+
 def label_regime_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the regime table (all feature columns plus regime) and return its
     Ticker, Date, Close and regime."""

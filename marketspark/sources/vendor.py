@@ -1,43 +1,44 @@
 """Landed vendor CSV files.
 
-Vendors deliver one CSV per symbol and landing batch under
-``.../symbol=SYMBOL/batch=BATCH/FILE.csv``. This reader turns such a folder
-into the ``bar_feed`` shape: one row per file line, with the file path, the
-symbol and batch from the folder names, and the file's landing time. Dates
-stay text; :func:`marketspark.operators.ingest.parse_feed` types them.
+A delivery is a headered CSV under ``source_file=NAME/symbol=SYMBOL/``. Vendors
+order the columns as they like, so every file is read by the names in its own
+first line. Dates stay text, as vendors repeat header lines inside a file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketspark.schemas import BAR_FEED
+from marketspark.operators.joins import join_checked_small
+from marketspark.schemas import PRICE_COLUMNS
 
-# Columns of a vendor file, as written by the vendor.
-VENDOR_FILE = T.StructType([
-    T.StructField("Date", T.StringType()),
-    T.StructField("Close", T.DoubleType()),
-    T.StructField("High", T.DoubleType()),
-    T.StructField("Low", T.DoubleType()),
-    T.StructField("Open", T.DoubleType()),
-    T.StructField("Volume", T.LongType()),
-])
+FILE_COLUMNS = ["Date", *PRICE_COLUMNS, "Volume"]
+MAX_COLUMNS = 32  # a needed column beyond this place counts as missing
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """All landed vendor files under ``path`` in the bar_feed shape.
+    """source_file, symbol, Date (text), prices and Volume of every line under ``path``.
 
-    The symbol and batch come from the partition folders; ``delivered_at`` is
-    the file's modification time.
+    Header lines come back as rows whose Date is no date. Fields that hold no
+    number are NULL. Raises ValueError if a file lacks a needed column; other
+    columns are ignored.
     """
-    schema = T.StructType(VENDOR_FILE.fields + [
-        T.StructField("symbol", T.StringType()), T.StructField("batch", T.LongType())])
-    raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-           .csv(path))
-    return raw.select(
-        F.col("_metadata.file_path").alias("source_file"), "symbol", "Date",
-        "Close", "High", "Low", "Open", "Volume", F.col("batch").alias("batch_id"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in BAR_FEED.fields])
+    places = [f"c{i}" for i in range(MAX_COLUMNS)]
+    schema = ", ".join(f"{c} string" for c in [*places, "source_file", "symbol"])
+    lines = spark.read.schema(schema).csv(path).select(
+        "source_file", "symbol", F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"))
+    headers = lines.where("block = 0").withColumn("line", F.monotonically_increasing_id()) \
+        .groupBy("file").agg(F.min_by("fields", "line").alias("header"))
+    needed = F.array(*map(F.lit, FILE_COLUMNS))
+    lacking = headers.select("file", F.array_except(needed, "header").alias("missing")).where("size(missing) > 0").first()
+    if lacking:
+        raise ValueError(f"{lacking['file']} lacks the columns {', '.join(lacking['missing'])}")
+
+    def field(name: str):
+        return F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
+
+    return join_checked_small(lines, headers, "file", "inner").select(
+        "source_file", "symbol", field("Date").alias("Date"),
+        *[field(c).try_cast("double").alias(c) for c in PRICE_COLUMNS], field("Volume").try_cast("long").alias("Volume"))
