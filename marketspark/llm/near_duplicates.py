@@ -25,7 +25,7 @@ from marketspark.llm.word_hashes import as_long, combined, mix, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # per cent of the union that the intersection must reach
-GROUPS = 8  # minhash groups on each side
+GROUPS = 9  # minhash groups on each side
 GROUP_SIZE = 3  # minhashes in a group
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 63, 2 * GROUPS * GROUP_SIZE, np.uint64) \
     | np.uint64(1)
