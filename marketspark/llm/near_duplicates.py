@@ -3,11 +3,11 @@
 A document is the set of its word shingles. Two small collections of short
 minhash groups are computed; a table key joins one group of each, so m groups on
 either side give m * m tables for 2 * m groups of hashing. Documents that share a
-key are candidates. Each bucket compares its members with three of them only, its
-smallest id and two picked by a hash that differs from bucket to bucket, so the
-candidates grow with the bucket and not with its square; the tables together
-still connect what belongs together. Every candidate is confirmed on the full
-shingle sets.
+key are candidates. Each bucket first compares its members with three of them, its
+smallest id and two picked by a hash that differs from bucket to bucket, which
+connects most of what belongs together. The other members are then compared with
+each other as far as they are not connected yet, in groups of bounded size that
+return links only. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 85  # per cent of the union that the intersection must reach
 GROUPS = 9  # minhash groups on each side
 GROUP_SIZE = 3  # minhashes in a group
+PART = 1_000_000  # shingles compared with each other in one group, a document counting PER_DOC more
+PER_DOC = 1_000
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 63, 2 * GROUPS * GROUP_SIZE, np.uint64) \
     | np.uint64(1)
 
@@ -74,21 +76,93 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _candidates(classes: DataFrame, similarity: int) -> DataFrame:
-    """Distinct (a, b), a < b: pairs of classes that share a table key with a leader of its bucket."""
-    tables = F.array(*(F.xxhash64(F.lit(i * GROUPS + j), F.col("groups")[i], F.col("groups")[GROUPS + j])
+    """Distinct (a, b, side): pairs of classes a < b that share a table key with a leader of its bucket.
+
+    Rows without b are classes that share a bucket with others that do not lead it
+    either; ``side`` is the table's first minhash group.
+    """
+    tables = F.array(*(F.struct(F.xxhash64(F.lit(i * GROUPS + j), F.col("groups")[i], F.col("groups")[GROUPS + j])
+                                .alias("bucket"), F.lit(i).cast("byte").alias("side"))
                        for i in range(GROUPS) for j in range(GROUPS)))
     member = F.struct("id", "n")
-    keys = classes.select("id", "n", F.explode(tables).alias("bucket"))
+    keys = classes.select("id", "n", F.inline(tables))
     leaders = keys.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("members"), F.min(member).alias("first"),
         F.min(F.struct(F.xxhash64("bucket", "id"), "id", "n")).alias("low"),
         F.max(F.struct(F.xxhash64("bucket", "id"), "id", "n")).alias("high")) \
-        .where("members > 1").select("bucket", F.array_distinct(F.array(
+        .where("members > 1").select("bucket", "members", F.array_distinct(F.array(
             "first", F.struct("low.id", "low.n"), F.struct("high.id", "high.n"))).alias("leaders"))
-    pairs = keys.join(leaders, "bucket").select("id", "n", F.explode("leaders").alias("to"))
-    return pairs.where(F.col("id") != F.col("to.id")) \
-        .where(100 * F.least("n", "to.n") >= similarity * F.greatest("n", "to.n")) \
-        .select(F.least("id", "to.id").alias("a"), F.greatest("id", "to.id").alias("b")).distinct()
+    near = F.filter("leaders", lambda to: (to["id"] != F.col("id"))
+                    & (100 * F.least("n", to["n"]) >= similarity * F.greatest("n", to["n"])))
+    pairs = F.transform(near, lambda to: F.struct(F.least("id", to["id"]).alias("a"), F.greatest("id", to["id"]).alias("b"),
+                                                  F.lit(None).cast("byte").alias("side")))
+    follows = (F.col("members") > F.size("leaders") + 1) & ~F.exists("leaders", lambda to: to["id"] == F.col("id"))
+    follower = F.struct(F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "side")
+    return keys.join(leaders, "bucket").select(F.inline(F.when(follows, F.array_append(pairs, follower)).otherwise(pairs))) \
+        .distinct()
+
+
+def _new_links(group: pd.DataFrame, similarity: int) -> list[tuple[int, int]]:
+    """Pairs of components that similar documents of a group connect, as few as connect them all."""
+    sets = [shingle_set(t) for t in group["text"]]
+    sizes = np.array([len(x) for x in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    component, bucket, side, part = (group[c].to_numpy() for c in ("component", "bucket", "side", "part"))
+    connected, mixed = component.copy(), part.min() != part.max()
+    hashes = np.stack(group["groups"].to_list())
+    marked = np.zeros(len(codes), bool)
+    out = []
+    for a in range(len(sets) - 1):
+        others = a + 1 + np.flatnonzero((bucket[a + 1:] == bucket[a]) & (connected[a + 1:] != connected[a]))
+        if mixed:
+            others = others[part[others] != part[a]]
+        others = others[100 * np.minimum(sizes[others], sizes[a]) >= similarity * np.maximum(sizes[others], sizes[a])]
+        # Of the buckets that two documents share, the first one compares them.
+        same = hashes[others] == hashes[a]
+        others = others[same[:, GROUPS:].any(axis=1) & (same[:, :GROUPS].argmax(axis=1) == side[a])]
+        if not len(others):
+            continue
+        mine = codes[starts[a]:starts[a + 1]]
+        marked[mine] = True
+        for b in others:
+            if connected[b] != connected[a]:
+                shared = int(np.count_nonzero(marked[codes[starts[b]:starts[b + 1]]]))
+                if 100 * shared >= similarity * (sizes[a] + sizes[b] - shared):
+                    out.append((component[a], component[b]))
+                    connected[connected == connected[b]] = connected[a]
+        marked[mine] = False
+    return out
+
+
+def _links_of_followers(followers: DataFrame, classes: DataFrame, roots: DataFrame, texts: DataFrame,
+                        similarity: int) -> DataFrame:
+    """(a, b): components to connect, as members of a bucket that do not lead it are similar.
+
+    Small buckets share a bin; a large one is dealt into parts, and each pair of
+    parts is one group.
+    """
+    members = followers.join(classes.select("id", "n", "groups"), "id").join(roots, "id", "left") \
+        .select("id", "n", "groups", "side", F.coalesce("component", "id").alias("component"),
+                F.xxhash64("side", F.element_at("groups", F.col("side") + 1)).alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.col("n") + PER_DOC).alias("weight")) \
+        .where("low < high").select("bucket", "weight")
+    split = saved(members.join(buckets, "bucket"), "unconnected")
+    total = split.agg(F.coalesce(F.sum(F.col("n") + PER_DOC), F.lit(0))).first()[0]
+    dealt = split.withColumn("parts", F.ceil(F.col("weight") / PART).cast("int")) \
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")) \
+        .withColumn("bin", F.when(F.col("parts") > 1, F.col("bucket"))
+                    .otherwise(F.pmod(F.xxhash64("bucket"), F.lit(total // PART + 1)))) \
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    wanted = texts.join(split.select("id").distinct(), "id").distinct()
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_new_links(group, similarity), columns=["a", "b"], dtype="int64")
+
+    return dealt.join(wanted, "id").where("trim(text) <> ''") \
+        .groupBy("bin", F.col("parts") > 1, F.least("part", "with"), F.greatest("part", "with")) \
+        .applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -104,7 +178,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
         _signatures, "doc_id long, n_shingles long, same string, groups array<long>"), "minhash")
     classes = saved(signed.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("groups").alias("groups")), "classes")
-    pairs = saved(_candidates(classes, similarity), "candidates")
+    candidates = saved(_candidates(classes, similarity), "candidates")
+    pairs = candidates.where("b IS NOT NULL").select("a", "b")
+    followers = candidates.where("b IS NULL").select(F.col("a").alias("id"), "side")
 
     @F.pandas_udf("boolean")
     def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -124,8 +200,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     same_id = signed.where("same IS NOT NULL").join(classes.select("same", "id"), "same") \
         .select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     roots = connected_components(links.unionByName(same_id))
-    found = signed.join(roots, F.col("doc_id") == F.col("id"), "left")
-    component = F.coalesce("component", "doc_id")
+    merged = connected_components(_links_of_followers(followers, classes, roots, texts, similarity)) \
+        .withColumnsRenamed({"id": "part_of", "component": "whole"})
+    found = signed.join(roots, F.col("doc_id") == F.col("id"), "left") \
+        .join(merged, F.coalesce("component", "doc_id") == F.col("part_of"), "left")
+    component = F.coalesce("whole", "component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 

@@ -67,6 +67,21 @@ def test_near_duplicates_equal_brute_force(make_docs, odd_rows):
     assert left.columns == docs.columns and left.count() == sum(r["kept"] for r in found)
 
 
+def test_pairs_inside_a_large_family_are_found(make_docs):
+    """Made-up pages of one template: 0.8 alike, and 0.9 in pairs, so only the pairs are links."""
+    page = " ".join(f"t{k}" for k in range(400))
+    own = lambda name: " ".join(f"{name}.{k}" for k in range(23))
+    rows = [(i, f"{page} {own(f'pair{i // 2}')} {own(f'page{i}')}") for i in range(600)]
+    found = near_duplicates.near_duplicate_groups(make_docs(rows)).collect()
+    missed = [r for r in found if r["component_id"] != r["doc_id"] // 2 * 2]
+    assert len(found) == 600 and not missed
+
+
+def test_parts_of_a_large_bucket_are_compared(make_docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 20_000)
+    test_pairs_inside_a_large_family_are_found(make_docs)
+
+
 def test_recurring_lines_stay_in_the_last_document(make_docs, odd_rows):
     shared = "This line is shared by several documents"
     rows = [*odd_rows, (300, f"a\n {shared}\t\nb"), (301, shared.upper()), (302, f"{shared}\n{shared}\n"), (303, "É" + shared),
