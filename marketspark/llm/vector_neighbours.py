@@ -5,10 +5,11 @@ from small blocks of vectors that lie on the same sides of random hyperplanes.
 Then, again and again, the neighbours of each vector are compared with each other,
 since a neighbour's neighbour is likely a neighbour. A list whose last entry still
 passes the threshold is full of duplicates, so it is made longer. Exact
-comparisons of an audit sample with all vectors measure the recall; the search goes
-on until it is high enough or nothing more is found.
+comparisons of an audit sample with all vectors measure the recall.
 
-Links connect vectors into components. As all links of a vector lie within its
+Links connect vectors into components. The lists of a tight group fill up with its
+own members, so the search starts again with lists that hold only vectors outside a
+vector's own component, until that connects nothing more. As all links of a vector lie within its
 component, the exact number of links is then counted there, in blocks of bounded
 size, without writing the pairs out.
 """
@@ -33,6 +34,7 @@ BLOCK = 512  # vectors compared with each other in one group
 AUDIT = 500  # vectors compared with all others to measure recall
 RECALL = 0.98
 MAX_ROUNDS = 12
+MAX_IDLE = 3  # searches in a row that may find nothing while the recall is too low
 _EDGE = "u long, v long, cos double"
 
 
@@ -54,10 +56,10 @@ def _matrix(units, width: int | None = None) -> np.ndarray:
     return np.frombuffer(b"".join(u.ljust(8 * width, b"\0") for u in units)).reshape(-1, width)
 
 
-def _nearest(ids: np.ndarray, x: np.ndarray, keep: np.ndarray) -> pd.DataFrame:
-    """For each vector of a small group, as many nearest others as its list may hold."""
+def _nearest(ids: np.ndarray, component: np.ndarray, x: np.ndarray, keep: np.ndarray) -> pd.DataFrame:
+    """For each vector of a small group, as many nearest of other components as its list may hold."""
     cos = x @ x.T
-    cos[ids[:, None] == ids[None, :]] = -2
+    cos[component[:, None] == component[None, :]] = -2
     most = min(int(keep.max()), len(ids) - 1)
     if most < 1:
         return pd.DataFrame({"u": [], "v": [], "cos": []}).astype({"u": "int64", "v": "int64"})
@@ -67,29 +69,30 @@ def _nearest(ids: np.ndarray, x: np.ndarray, keep: np.ndarray) -> pd.DataFrame:
     return out[out["cos"] > -1.5]
 
 
-def _first_lists(classes: DataFrame, n: int) -> DataFrame:
-    """Neighbours within blocks of random hyperplane sides, for several sets of hyperplanes."""
+def _first_lists(classes: DataFrame, n: int, search: int) -> DataFrame:
+    """Neighbours within blocks of random hyperplane sides, for several sets of hyperplanes that differ by search."""
     bits = max(0, int(np.ceil(np.log2(max(n, 1) / BLOCK))))
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 x = _matrix(batch["unit"])
-                for tree in range(TREES):
+                for tree in range(search * TREES, (search + 1) * TREES):
                     planes = np.random.Generator(np.random.PCG64(tree)).standard_normal((4096, bits))
                     while len(planes) < x.shape[1]:
                         planes = np.concatenate([planes, planes[::-1]])
                     code = (x @ planes[:x.shape[1]] > 0) @ (1 << np.arange(bits, dtype=np.int64))
                     yield batch.assign(tree=tree, code=code.astype(np.int64))
 
-    placed = saved(classes.select("id", "unit").mapInPandas(sides, "id long, unit binary, tree int, code long"), "sides")
+    placed = saved(classes.select("id", "component", "unit").mapInPandas(
+        sides, "id long, component long, unit binary, tree int, code long"), "sides")
     # A crowded side is dealt into several blocks; later rounds connect them.
     crowd = placed.groupBy("tree", "code").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     dealt = placed.join(crowd, ["tree", "code"]).withColumn("block", F.pmod(F.xxhash64("id", "tree"), "blocks"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["id"].to_numpy()
-        return _nearest(ids, _matrix(block["unit"]), np.full(len(ids), NEIGHBOURS))
+        return _nearest(ids, block["component"].to_numpy(), _matrix(block["unit"]), np.full(len(ids), NEIGHBOURS))
 
     return dealt.groupBy("tree", "code", "block").applyInPandas(compare, _EDGE)
 
@@ -111,16 +114,16 @@ def _joined_neighbours(edges: DataFrame, classes: DataFrame) -> DataFrame:
     listed_by = edges.withColumn("turn", turn).where(F.col("turn") <= NEIGHBOURS).select(F.col("v").alias("of"), F.col("u").alias("id"))
     around = edges.select(F.col("u").alias("of"), F.col("v").alias("id")).unionByName(listed_by).distinct()
     worst = edges.groupBy("u").agg(F.min("cos").alias("worst"))
-    members = classes.select("id", "unit").join(worst, F.col("id") == F.col("u"), "left") \
-        .select("id", F.struct("id", F.coalesce("worst", F.lit(-1.0)).alias("worst"), "unit").alias("member"))
+    members = classes.select("id", "component", "unit").join(worst, F.col("id") == F.col("u"), "left") \
+        .select("id", F.struct("id", "component", F.coalesce("worst", F.lit(-1.0)).alias("worst"), "unit").alias("member"))
     groups = around.join(members, "id").groupBy("of").agg(F.collect_list("member").alias("m")) \
-        .select("m.id", "m.worst", "m.unit")  # at most LONGEST_LIST + NEIGHBOURS members
+        .select("m.id", "m.component", "m.worst", "m.unit")  # at most LONGEST_LIST + NEIGHBOURS members
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for ids, worst, units in zip(batch["id"], batch["worst"], batch["unit"]):
-                near = _nearest(np.asarray(ids), _matrix(units), np.array([NEIGHBOURS]))
+            for ids, component, worst, units in zip(batch["id"], batch["component"], batch["worst"], batch["unit"]):
+                near = _nearest(np.asarray(ids), np.asarray(component), _matrix(units), np.array([NEIGHBOURS]))
                 bar = dict(zip(ids, worst))
                 found.append(near[near["cos"].to_numpy() > near["u"].map(bar).to_numpy(float)])
             if found:
@@ -177,6 +180,20 @@ def _audited(classes: DataFrame, threshold: float) -> DataFrame:
         .groupBy("id").agg(F.sum("n_true").alias("n_true"))
 
 
+def _links_between(classes: DataFrame, n: int, search: int, threshold: float) -> DataFrame:
+    """(a, b): links found between vectors of different components."""
+    edges = saved(_trimmed(_first_lists(classes, n, search), threshold), "neighbour-lists")
+    n_links = 0
+    for _ in range(MAX_ROUNDS):
+        before = n_links
+        edges = saved(_trimmed(edges.unionByName(_joined_neighbours(edges, classes)), threshold), "neighbour-lists")
+        links = edges.where(F.col("cos") >= threshold).select(F.col("u").alias("a"), F.col("v").alias("b"))
+        n_links = links.count()
+        if n_links <= 1.001 * before:
+            break
+    return links
+
+
 def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """(vec_id, n_links, component_id, kept, audit_recall) per vector row.
 
@@ -196,23 +213,24 @@ def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD, recall: flo
         F.first("unit").alias("unit"), F.count(F.lit(1)).alias("copies")), "vector-classes")
     truth = saved(_audited(classes, threshold), "vector-audit")
 
-    edges = saved(_trimmed(_first_lists(classes, classes.count()), threshold), "neighbour-lists")
-    n_links, found_share = 0, 0.0
-    for last_round in (*[False] * (MAX_ROUNDS - 1), True):
-        before = n_links
-        edges = saved(_trimmed(edges.unionByName(_joined_neighbours(edges, classes)), threshold), "neighbour-lists")
-        links = edges.where(F.col("cos") >= threshold).select(F.col("u").alias("a"), F.col("v").alias("b"))
-        n_links = links.count()
-        if n_links > 1.001 * before and not last_round:
-            continue
-        components = saved(connected_components(links), "vector-components")
-        counts = saved(_link_counts(classes, components, threshold), "link-counts")
-        audited = truth.join(classes.select("id", "copies"), "id").join(counts, "id", "left").agg(
-            F.sum(F.coalesce("n_near", "copies") - F.col("copies")).alias("found"),
-            F.sum(F.col("n_true") - F.col("copies")).alias("true")).first()
-        found_share = audited["found"] / audited["true"] if audited["true"] else 1.0
-        if found_share >= recall or n_links == before:
+    n, search, idle, components = classes.count(), 0, 0, None
+    while True:
+        apart = classes.withColumn("component", F.col("id")) if components is None else \
+            classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        links = _links_between(apart, n, search, threshold)
+        idle = 0 if links.take(1) else idle + 1
+        if not idle or components is None:
+            if components is not None:
+                links = links.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b")))
+            components = saved(connected_components(links), "vector-components")
+            counts = saved(_link_counts(classes, components, threshold), "link-counts")
+            audited = truth.join(classes.select("id", "copies"), "id").join(counts, "id", "left").agg(
+                F.sum(F.coalesce("n_near", "copies") - F.col("copies")).alias("found"),
+                F.sum(F.col("n_true") - F.col("copies")).alias("true")).first()
+            found_share = audited["found"] / audited["true"] if audited["true"] else 1.0
+        if idle and (found_share >= recall or idle == MAX_IDLE):
             break
+        search += 1
 
     placed = rows.join(classes.select("id", "copies"), "id", "left").join(counts, "id", "left") \
         .join(components, "id", "left").withColumn("group", F.coalesce("component", "id"))

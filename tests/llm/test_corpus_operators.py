@@ -172,6 +172,19 @@ def test_vectors_link_like_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (900, 901, 902, 903, 904, None))
 
 
+def test_tight_groups_that_are_linked_are_one_component(spark):
+    rng = np.random.default_rng(2)
+    centres = np.eye(32)[[0, 0]]
+    centres[1, :2] = 0.93, (1 - 0.93 ** 2) ** 0.5
+    x = np.repeat(centres, 60, axis=0) + 0.01 * rng.standard_normal((120, 32))
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = u @ u.T >= 0.9
+    assert near[:60, 60:].any()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_neighbours.linked_vectors(table).collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in found} == {(i, near[i].sum() - 1, 0) for i in range(120)}
+
+
 def test_context_trees_code_every_next_byte():
     """The chances of all bytes after a context sum to 1, and known text costs less than one byte a byte."""
     texts = [context_tree.coded_text("the cat sat on the mat and the cat ran " * 20)]
