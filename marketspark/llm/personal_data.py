@@ -40,6 +40,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of an account number by country.
+_IBAN_LENGTHS = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 "
+    "YE30").split()}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)  # digit sums of twice 0 to 9
 
@@ -69,11 +76,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, without capitals and digits that follow them."""
+    found = _IBAN.search(text)
+    while found:
+        start, end = found.span()
+        length, ends = _IBAN_LENGTHS.get(text[start:start + 2]), [end]
+        for at in range(start, end):
+            if text[at] == " " and at - start - text.count(" ", start, at) == length:
+                ends.insert(0, at)
+        end = next((e for e in ends if passes_mod97(text[start:e].replace(" ", ""))), None)
+        if end:
+            yield start, end
+        found = _IBAN.search(text, end or start + 1)
+
+
 def _confirmed(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in found.split("."))
-    if kind == "iban":
-        return passes_mod97(found.replace(" ", ""))
     if kind == "ssn":
         return True
     n_digits = len(digits := re.sub(r"[^0-9]", "", found))
@@ -86,8 +106,9 @@ def find_spans(text: str | None, min_score: float = 0.5) -> list[tuple[str, int,
         return []
     spans = [("email", a, b) for a, b in _emails(text)] if "@" in text else []
     if _DIGIT.search(text):
-        for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE), ("iban", _IBAN), ("ssn", _SSN)):
-            spans += [(kind, *m.span()) for m in pattern.finditer(text) if _confirmed(kind, m[0])]
+        for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE), ("iban", None), ("ssn", _SSN)):
+            spans += [(kind, *at) for at in _ibans(text)] if kind == "iban" else \
+                [(kind, *m.span()) for m in pattern.finditer(text) if _confirmed(kind, m[0])]
     scored = []
     for kind, start, end in spans:
         near = CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)

@@ -47,6 +47,15 @@ def test_checksums_and_context():
     assert personal_data.redacted("to a@b.co now", personal_data.find_spans("to a@b.co now")) == "to <email> now"
 
 
+def test_account_numbers_end_before_what_follows():
+    # Public example numbers, not real accounts.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, expected in ((f"IBAN {german} BIC COBADEFFXXX", [german]), (f"{german} 2024", [german]),
+                           (f"{german} {british} X1", [german, british]), (f"AB12 CODE {british}", [british]),
+                           (f"{german.replace(' ', '')} BIC", [german.replace(" ", "")])):
+        assert [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"] == expected
+
+
 def test_personal_data_report_handles_odd_rows(make_docs, odd_rows):
     rows = personal_data.personal_data_report(make_docs([*odd_rows, (99, "a@b.co +1 555 0100 22")])).collect()
     assert len(rows) == len(odd_rows) + 1
