@@ -40,6 +40,8 @@ RIDGE = 0.01
 
 _SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~€«»¿¡„“”’…"
 _LONG_RUN = re.compile(r"(.)\1{2,}")
+_DOUBLE = re.compile(r"(.)\1")
+_NO_LOOKALIKES = "".join(c for c in _SIGNS if c not in LOOKALIKES)
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_] ){2,}[^\W_](?!\S)")
 _CLASSES = np.zeros(256, np.int64)
 _CLASSES[97:123] = _CLASSES[65:91] = range(1, 27)
@@ -84,6 +86,23 @@ def plain_word(token: str, logp: np.ndarray) -> str:
     return restore(_LONG_RUN.sub(r"\1\1", core.rstrip(_SIGNS)), logp)
 
 
+def readings(token: str, logp: np.ndarray) -> list[str]:
+    """The words a lower-case token may stand for.
+
+    A doubled letter may belong to the word or disguise it, so such a token is read
+    both ways. A token of look-alikes only is read as letters.
+    """
+    found = {plain_word(token, logp)}
+    core = token.strip(_SIGNS)
+    if core.isalpha() and _DOUBLE.search(core):
+        short = _LONG_RUN.sub(r"\1\1", core)
+        found |= {short, restore(short, logp)}
+    for part in {core, token.strip(_NO_LOOKALIKES)}:
+        if part and all(c in LOOKALIKES for c in part):
+            found.add(restore(_LONG_RUN.sub(r"\1\1", part), logp))
+    return sorted(found - {""})
+
+
 def document_words(text: str | None, known: dict, read) -> list:
     """``read`` of each distinct token of a text, spaced-out words included; ``known`` remembers its results."""
     if not text:
@@ -147,7 +166,7 @@ class ToxicityModel:
         logp, weights, lexicon = self.logp, self.weights, self.lexicon
 
         def is_telling(token: str) -> bool:
-            return not lexicon.isdisjoint(entries_of(plain_word(token, logp)))
+            return any(not lexicon.isdisjoint(entries_of(w)) for w in readings(token, logp))
 
         @F.pandas_udf("double")
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -189,13 +208,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_docs
         .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
 
+    def entries(token: str) -> list[str]:
+        return [e for w in readings(token, logp) for e in entries_of(w)]
+
     @F.pandas_udf("struct<family:long,entries:array<array<string>>>")
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, list[str]] = {}
         for texts in batches:
             shingles = [shingle_set(t) for t in texts]
             yield pd.DataFrame({"family": [int(x.min().astype(np.int64)) if len(x) else 0 for x in shingles],
-                                "entries": [document_words(t, known, lambda w: entries_of(plain_word(w, logp))) for t in texts]})
+                                "entries": [document_words(t, known, entries) for t in texts]})
 
     # Copies of one text mostly share their smallest shingle hash and count once.
     sampled = saved(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # sample_docs rows at most

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from marketspark.llm import licenses, personal_data, token_counts, toxicity
@@ -132,6 +133,19 @@ def test_toxicity_is_learned_and_disguise_undone(make_docs, spark):
     assert next(r for r in rows if r["doc_id"] == 5000)["predicted"] == 1
 
 
+def test_doubled_letters_and_words_of_signs_are_read():
+    """Invented disguises of words that the character model knows."""
+    counts = np.full((toxicity.LETTERS,) * 3, 0.01)
+    for word in ("stupid", "sol", "glass"):
+        x = [0, 0, *(ord(c) - 96 for c in word), 0]
+        for gram in zip(x, x[1:], x[2:]):
+            counts[gram] += 1
+    logp = np.log(counts / counts.sum(axis=2, keepdims=True))
+    assert "stupid" in toxicity.readings("stuupid", logp) and "sol" in toxicity.readings("$0|,", logp)
+    assert "sol" in toxicity.readings("501", logp) and "glass" in toxicity.readings("glass", logp)
+    assert toxicity.readings("12/05", logp) == toxicity.readings("--", logp) == []
+
+
 def test_without_labels_every_text_gets_one_score(make_docs, odd_rows, spark):
     rows = toxicity.toxicity_report(make_docs(odd_rows), spark.createDataFrame([], "doc_id long, toxic int")).collect()
     assert len(rows) == len(odd_rows) and {r["predicted"] for r in rows} == {0}
