@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.llm import (context_tree, decontamination, licenses, line_dedup, near_duplicates, personal_data,
-                             source_mix, token_counts, toxicity, vector_neighbours)
+from marketspark.llm import (context_tree, decontamination, licenses, line_dedup, near_duplicates, page_text,
+                             personal_data, source_divergence, source_mix, token_counts, tokenizer_alignment, toxicity,
+                             vector_neighbours)
 from marketspark.llm.tables import read_table
 
 BATCH_BYTES = 16 << 20
@@ -76,3 +77,23 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents table."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document; ``tokenizers`` is the folder of their files
+    on the machine that starts the job."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(files, "byte_bpe_50k.json"), encoding="utf-8") as byte_level, \
+            open(os.path.join(files, "piece_bpe_32k.model"), "rb") as pieces:
+        return tokenizer_alignment.alignment_report(_documents(spark, folder), byte_level.read(), pieces.read())
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words, and the words that mark them."""
+    return source_divergence.source_divergences(_documents(spark, folder))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page of the pages table."""
+    bound_batches(spark)
+    return page_text.extract_pages(read_table(spark, folder, "pages"))
