@@ -22,8 +22,8 @@ from marketspark.llm.tables import saved
 NOT_A_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCS = 10  # documents of a language that must hold a term
 TOP_TERMS = 10
-BLOCK_ROWS = 1 << 20  # partial counts that a task holds before it merges them
-SHARD_CELLS = 4_000_000  # terms times sources of one shard
+BLOCK_ROWS = 1 << 19  # partial counts that a task holds before it merges them
+SHARD_CELLS = 200_000  # terms times sources of one shard
 _KEYS = ["lang", "source", "term"]
 
 

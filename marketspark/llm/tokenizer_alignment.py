@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from marketspark.llm.tables import saved
 
 PAIR = 1 << 32  # an id pair's code is the first id times this plus the second
+FIRST_PROBE = 4  # end offsets compared at once at the start of a stretch
 BROADCAST_PAIRS = 1_000_000  # counts of at most so many id pairs are sent to every executor
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _COLUMNS = {"row": "long", "doc_id": "long", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long",
@@ -32,13 +33,13 @@ _COLUMNS = {"row": "long", "doc_id": "long", "n_a": "long", "n_b": "long", "n_gr
 
 class Side(NamedTuple):
     """One tokenizer: how it encodes a text and which bytes each of its tokens stands for."""
-    encode: callable
-    token_bytes: list[bytes]
+    encode: Callable[[str], Sequence[int]]
+    token_bytes: np.ndarray
     lengths: np.ndarray
 
 
-def _side(encode, token_bytes: list[bytes]) -> Side:
-    return Side(encode, token_bytes, np.array([len(x) for x in token_bytes]))
+def _side(encode: Callable[[str], Sequence[int]], token_bytes: list[bytes]) -> Side:
+    return Side(encode, np.array(token_bytes, object), np.array([len(x) for x in token_bytes]))
 
 
 @lru_cache(maxsize=2)
@@ -74,37 +75,39 @@ def piece_side(model: bytes) -> Side:
     return _side(pieces.encode, token_bytes)
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side lie before each end offset that both sides have.
 
     ``a`` and ``b`` are the ascending end offsets; the last ones are equal.
     """
     n, a, b = len(a), [*a, -1], [*b, -2]  # the last entries differ, so no probe passes the end
-    cut_a, cut_b = [], []
+    starts, shifts, counts = [], [], []  # stretches of equal ends
     i = shift = 0
     while i < n:
-        start, step, growing = i, 1, True
-        while step:
+        start, step = i, FIRST_PROBE
+        while a[i:i + step] == b[i + shift:i + shift + step]:
+            i += step
+            step *= 2
+        while step := step // 2:
             if a[i:i + step] == b[i + shift:i + shift + step]:
                 i += step
-                step = step * 2 if growing else step // 2
-            else:
-                growing = False
-                step //= 2
-        cut_a.extend(range(start + 1, i + 1))
-        cut_b.extend(range(start + shift + 1, i + shift + 1))
-        if i < n:
+        starts.append(start)
+        shifts.append(shift)
+        counts.append(i - start)
+        if i < n:  # walk to the next common end, which begins the next stretch
             j = i + shift
-            while a[i] != b[j]:
-                if a[i] < b[j]:
+            x, y = a[i], b[j]
+            while x != y:
+                if x < y:
                     i += 1
+                    x = a[i]
                 else:
                     j += 1
-            i += 1
-            shift = j + 1 - i
-            cut_a.append(i)
-            cut_b.append(j + 1)
-    return cut_a, cut_b
+                    y = b[j]
+            shift = j - i
+    counts = np.array(counts)
+    cut_a = np.arange(1, counts.sum() + 1) + np.repeat(starts - counts.cumsum() + counts, counts)
+    return cut_a, cut_a + np.repeat(shifts, counts)
 
 
 @lru_cache(maxsize=4)
@@ -129,12 +132,11 @@ def align(text: str | None, first: Side, second: Side) -> tuple:
     nothing = (0, 0, 0, 0, "", [], [])
     if not text:
         return nothing
-    a, b, wanted = first.encode(text), second.encode(text), b" " + text.encode()
-    if b"".join([first.token_bytes[i] for i in a]) != wanted or b"".join([second.token_bytes[i] for i in b]) != wanted:
+    a, b = (np.array(side.encode(text), np.int64) for side in (first, second))
+    if any(b"".join(side.token_bytes[ids].tolist()) != b" " + text.encode() for side, ids in ((first, a), (second, b))):
         return nothing
-    a, b = np.array(a), np.array(b)
     end_a, end_b = first.lengths[a].cumsum(), second.lengths[b].cumsum()
-    cut_a, cut_b = map(np.array, common_ends(end_a.tolist(), end_b.tolist()))
+    cut_a, cut_b = common_ends(end_a.tolist(), end_b.tolist())
     digest = hashlib.sha256(groups_text(a, b, cut_a, cut_b, (len(first.lengths), len(second.lengths))).encode())
     # Two tokens overlap up to the end of the shorter one, so every distinct end is one link.
     inner = np.ones(len(b), bool)
