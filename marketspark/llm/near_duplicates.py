@@ -75,6 +75,17 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "groups"]).astype({"doc_id": "Int64"})
 
 
+def _classes_with_company(classes: DataFrame) -> DataFrame:
+    """The classes that share one of their first groups with another class, and which ones (``sides``).
+
+    The others share no table key, so only these are dealt into all tables.
+    """
+    firsts = classes.select("id", F.posexplode(F.slice("groups", 1, GROUPS)).alias("side", "first"))
+    common = firsts.groupBy("side", "first").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    sides = firsts.join(common.hint("merge"), ["side", "first"], "left_semi").groupBy("id").agg(F.collect_set("side").alias("sides"))
+    return classes.join(sides.hint("merge"), "id")
+
+
 def _candidates(classes: DataFrame, similarity: int) -> DataFrame:
     """Distinct (a, b, side): pairs of classes a < b that share a table key with a leader of its bucket.
 
@@ -85,7 +96,8 @@ def _candidates(classes: DataFrame, similarity: int) -> DataFrame:
                                 .alias("bucket"), F.lit(i).cast("byte").alias("side"))
                        for i in range(GROUPS) for j in range(GROUPS)))
     member = F.struct("id", "n")
-    keys = classes.select("id", "n", F.inline(tables))
+    keys = _classes_with_company(classes) \
+        .select("id", "n", F.inline(F.filter(tables, lambda t: F.array_contains("sides", t["side"].cast("int")))))
     leaders = keys.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("members"), F.min(member).alias("first"),
         F.min(F.struct(F.xxhash64("bucket", "id"), "id", "n")).alias("low"),
@@ -155,12 +167,10 @@ def _links_of_followers(followers: DataFrame, classes: DataFrame, roots: DataFra
         .withColumn("bin", F.when(F.col("parts") > 1, F.col("bucket"))
                     .otherwise(F.pmod(F.xxhash64("bucket"), F.lit(total // PART + 1)))) \
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    wanted = texts.join(split.select("id").distinct(), "id").distinct()
-
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_new_links(group, similarity), columns=["a", "b"], dtype="int64")
 
-    return dealt.join(wanted, "id").where("trim(text) <> ''") \
+    return dealt.join(texts, "id").where("trim(text) <> ''") \
         .groupBy("bin", F.col("parts") > 1, F.least("part", "with"), F.greatest("part", "with")) \
         .applyInPandas(compare, "a long, b long")
 
@@ -192,7 +202,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
             out.append(are_similar(sets, shingle_set(y), similarity))
         return pd.Series(out, dtype=bool)
 
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
+    # One pass over the texts picks those of the candidates; a merge join does so alike at every size.
+    wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).where("id IS NOT NULL").distinct()
+    texts = saved(docs.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("merge"), "id", "left_semi").distinct(),
+                  "candidate-texts")
     with_a = pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
     with_both = with_a.join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
     links = with_both.where(confirmed("text_a", "text_b")).select("a", "b")
