@@ -23,6 +23,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5  # of all words, what the mix holds
 MAX_REPEATS = 2
 EXACT_WORDS = 16_384  # budget left to the dynamic program
+LONG_STEPS = 1 << 18  # steps in which longer documents are measured against the budget
 SLOT_DOCS = 256  # documents ordered together when some of one length are picked
 
 
@@ -58,24 +59,36 @@ def best_fill(lengths: Sequence[int], available: Sequence[int], budget: int) ->
 
 def choose_counts(lengths: Sequence[int], counts: Sequence[int], budget: int,
                   exact_words: int = EXACT_WORDS) -> list[int]:
-    """Documents to take of each length (positive, descending) for a total near ``budget``."""
+    """Documents to take of each length (positive, descending) for a total near ``budget``.
+
+    Documents longer than ``exact_words`` compete for all that the even spread leaves,
+    the shorter ones then fill the rest exactly.
+    """
     total = sum(n * c for n, c in zip(lengths, counts))
     if budget >= total:
         return list(counts)
-    spread = max(0, budget - exact_words)
+    spread = max(0, budget - (2 * lengths[0] if lengths[0] > exact_words else exact_words))
     taken, used, due = [], 0, 0
     for length, count in zip(lengths, counts):
         due += length * count * spread
         taken.append(max(0, min(count, (due // total - used) // length)))
         used += taken[-1] * length
-    for i, length in enumerate(lengths):  # what whole large documents left over
+
+    def fill(which: list[int], unit: int) -> None:
+        """Fill the rest of the budget from some of the lengths, measured in units that round them up."""
+        nonlocal used
+        which = [i for i in which if counts[i] > taken[i]]
+        more = best_fill([-(-lengths[i] // unit) for i in which], [counts[i] - taken[i] for i in which], (budget - used) // unit)
+        for i, n in zip(which, more):
+            taken[i] += n
+            used += n * lengths[i]
+
+    fill([i for i, length in enumerate(lengths) if length > exact_words], (budget - used) // LONG_STEPS + 1)
+    for i, length in enumerate(lengths):  # bring the rest down to what the exact step handles
         more = max(0, min(counts[i] - taken[i], (budget - exact_words - used) // length))
         taken[i] += more
         used += more * length
-    small = [i for i, length in enumerate(lengths) if length <= exact_words and counts[i] > taken[i]]
-    fill = best_fill([lengths[i] for i in small], [counts[i] - taken[i] for i in small], budget - used)
-    for i, more in zip(small, fill):
-        taken[i] += more
+    fill([i for i, length in enumerate(lengths) if length <= exact_words], 1)
     return taken
 
 

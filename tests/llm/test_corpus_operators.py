@@ -138,19 +138,36 @@ def test_best_fill_reaches_the_best_sum():
         assert sum(t * n for t, n in zip(taken, lengths)) == max(s for s in sums if s <= budget)
 
 
+def test_long_documents_fill_a_budget_as_well():
+    choose = source_mix.choose_counts
+    assert choose([20_000], [3], 40_000) == [2]
+    assert choose([20_000], [3], 30_000) == [1]
+    assert choose([20_000, 17_000], [1, 2], 34_000) == [0, 2]
+    assert choose([300_000, 20_000, 5], [4, 3, 10], 640_015) == [2, 2, 3]
+    for budget in range(0, 700_000, 7_001):
+        lengths, counts = [90_001, 40_000, 17_003, 900, 31, 2], [3, 2, 5, 20, 40, 60]
+        taken = choose(lengths, counts, budget)
+        rest = budget - sum(n * c for n, c in zip(lengths, taken))
+        assert all(0 <= t <= c for t, c in zip(taken, counts)) and rest >= 0 or taken == counts
+        assert all(n > rest for n, t, c in zip(lengths, taken, counts) if t < c)
+
+
 def test_mix_meets_its_targets(make_docs, odd_rows):
     rng = random.Random(10)
     rows = [*odd_rows, *((i, "w " * rng.randint(1, 30), rng.choice(["a", "b", "b", "c", None])) for i in range(1000, 3000))]
     found = source_mix.mix_sources(make_docs(rows)).collect()
     assert len(found) == len(rows)
     assert Counter(found) == Counter(source_mix.mix_sources(make_docs(rows[::-1])).collect())
-    taken, targets = Counter(), {}
+    taken, targets, left = Counter(), {}, {}
     for r in found:
+        if r["size"] and r["taken"] < 2 * r["size"]:
+            left[r["source_size"]] = min(r["size"], left.get(r["source_size"], r["size"]))
         assert r["taken"] in (0, r["size"], 2 * r["size"])
         taken[r["source_size"]] += r["taken"]
         targets[r["source_size"]] = r["target"]
     assert len(targets) == 5 and math.isclose(sum(targets.values()), 1.5 * sum(targets))
-    assert all(abs(taken[s] - targets[s]) <= 1 for s in targets if targets[s] < 2 * s and s < 30_000)
+    # A source either meets its target or has nothing left that fits.
+    assert all(abs(taken[s] - targets[s]) <= 1 or 0 < targets[s] - taken[s] < left[s] for s in targets)
 
 
 def test_vectors_link_like_brute_force(spark):
