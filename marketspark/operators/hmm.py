@@ -55,8 +55,8 @@ def log_densities(z: np.ndarray, means: np.ndarray, covs: np.ndarray) -> np.ndar
     return out
 
 
-def viterbi(model: GaussianHMM, z: np.ndarray) -> np.ndarray:
-    """Most likely state path (ties go to the lower state number)."""
+def viterbi(model: GaussianHMM, z: np.ndarray, last: int | None = None) -> np.ndarray:
+    """Most likely state path (ties go to the lower state number), ending in state ``last`` if given."""
     log_b = log_densities(z, model.means, model.covs)
     log_a = _log(model.trans)
     t_len, k = log_b.shape
@@ -67,7 +67,7 @@ def viterbi(model: GaussianHMM, z: np.ndarray) -> np.ndarray:
         back[t] = np.argmax(scores, axis=0)
         delta = scores[back[t], np.arange(k)] + log_b[t]
     path = np.empty(t_len, dtype=np.int64)
-    path[-1] = int(np.argmax(delta))
+    path[-1] = int(np.argmax(delta)) if last is None else last
     for t in range(t_len - 1, 0, -1):
         path[t - 1] = back[t, path[t]]
     return path
@@ -146,19 +146,20 @@ def _normalised_products(mats: np.ndarray, reverse: bool = False):
     return prod, log_scale
 
 
-def _scan_messages(model: GaussianHMM, b: np.ndarray):
+def _scan_messages(model: GaussianHMM, b: np.ndarray, after: np.ndarray):
     """Normalised forward and backward messages and the log-likelihood (of the
     shifted emissions) from running matrix products.
 
     With P_t = A diag(b_t), the forward message is the first row of
     (1 v^T) P_1 ... P_t (v = pi * b_0; every row is the same), and the
-    backward message is the first column of P_(t+1) ... P_(T-1) 1 1^T.
+    backward message is the first column of P_(t+1) ... P_(T-1) u 1^T, where u
+    (``after``) is the message that reaches the last row.
     """
     t_len, k = b.shape
     steps = model.trans[None, :, :] * b[1:, None, :]
     first = np.repeat((model.start * b[0])[None, None, :], k, axis=1)
     fwd = _normalised_products(np.concatenate([first, steps]))
-    bwd = _normalised_products(np.concatenate([steps, np.ones((1, k, k))]), reverse=True)
+    bwd = _normalised_products(np.concatenate([steps, np.repeat(after[None, :, None], k, axis=2)]), reverse=True)
     if fwd is None or bwd is None:
         return None
     alpha_m, alpha_log = fwd
@@ -175,7 +176,7 @@ def _scan_messages(model: GaussianHMM, b: np.ndarray):
     return alpha, beta / col[:, None], ll
 
 
-def _sequential_messages(model: GaussianHMM, b: np.ndarray):
+def _sequential_messages(model: GaussianHMM, b: np.ndarray, after: np.ndarray):
     """The same messages by the step-by-step scaled recursions (Rabiner)."""
     t_len, k = b.shape
     alpha = np.empty((t_len, k))
@@ -190,20 +191,22 @@ def _sequential_messages(model: GaussianHMM, b: np.ndarray):
         alpha[t] = a / s
         scale[t] = s
     beta = np.empty((t_len, k))
-    beta[-1] = 1.0
+    beta[-1] = after
     for t in range(t_len - 1, 0, -1):
         beta[t - 1] = (model.trans @ (b[t] * beta[t])) / scale[t]
     beta /= beta.sum(axis=1, keepdims=True)
     return alpha, beta, float(np.log(scale).sum())
 
 
-def _expected_counts(model: GaussianHMM, z: np.ndarray):
+def expected_counts(model: GaussianHMM, z: np.ndarray, after: np.ndarray | None = None):
     """State posteriors (T x K), expected transition counts (K x K) and the
     log-likelihood. Messages come from the doubling scan, or from the
-    sequential recursions where a scan product underflows."""
+    sequential recursions where a scan product underflows. ``after`` is the
+    backward message of rows that follow ``z``, if any do."""
     log_b = log_densities(z, model.means, model.covs)
     b, shift = _scaled_emissions(log_b)
-    msgs = _scan_messages(model, b) or _sequential_messages(model, b)
+    after = np.ones(model.n_states) if after is None else after
+    msgs = _scan_messages(model, b, after) or _sequential_messages(model, b, after)
     if msgs is None:
         return None, None, float("-inf")
     alpha, beta, ll = msgs
@@ -277,7 +280,7 @@ def fit(z: np.ndarray, init: GaussianHMM, max_iter: int = 100,
     """
     model, best, best_ll, prev = init, init, float("-inf"), float("-inf")
     for _ in range(max_iter + 1):
-        gamma, xi, ll = _expected_counts(model, z)
+        gamma, xi, ll = expected_counts(model, z)
         if ll > best_ll:
             best, best_ll = model, ll
         if gamma is None or ll - prev < tol:

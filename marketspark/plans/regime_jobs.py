@@ -13,6 +13,7 @@ from marketspark.functions.columns import series_window
 from marketspark.operators import regimes as R
 from marketspark.operators.cross_market import attach_by_date
 from marketspark.operators.model_checks import validate_models
+from marketspark.operators.series_blocks import decode_blocks, fit_series, pack_blocks
 from marketspark.plans.features import build_features, write_table
 from marketspark.schemas import MODEL_FEATURES
 from marketspark.session import run_dir
@@ -20,6 +21,13 @@ from marketspark.sources.model_store import load_models, save_models
 from marketspark.sources.tables import read_bars, read_models
 
 
+LONG_SERIES = 20_000  # rows from which one series is spread over several tasks, by date block
+
+
+def is_long(bars: DataFrame, ticker: str) -> bool:
+    return bars.where(F.col("Ticker") == ticker).count() > LONG_SERIES
+
+
 def observations(bars: DataFrame, tickers: DataFrame | None = None,
                  ticker: str | None = None) -> DataFrame:
     """Model input rows of the given tickers (all when both are None),
@@ -43,8 +51,9 @@ def regimes_of(bars: DataFrame, models: DataFrame) -> DataFrame:
 
 def anchor_regimes(bars: DataFrame, models: DataFrame, anchor: str = R.ANCHOR) -> DataFrame:
     """Date and regime of the anchor model's observation rows."""
-    model = R.anchor_model(models, anchor)
-    decoded_rows = R.decode_states(observations(bars, ticker=anchor), model)
+    model, obs = R.anchor_model(models, anchor), observations(bars, ticker=anchor)
+    decoded_rows = decode_blocks(pack_blocks(obs, MODEL_FEATURES), model) if is_long(bars, anchor) \
+        else R.decode_states(obs, model)
     return R.relabel(decoded_rows, model).select("Date", "regime")
 
 
@@ -145,10 +154,10 @@ def label_regime_table(spark: SparkSession, base: str, out: str | None = None) -
     return spark.read.parquet(out).select("Ticker", "Date", "Close", "regime")
 
 
-def _fit_and_store(spark: SparkSession, obs: DataFrame, min_rows: int, name: str) -> DataFrame:
-    """Fit and store models; those that fail a check are listed in a ``failed_checks`` table beside them."""
+def _store(spark: SparkSession, models: DataFrame, name: str) -> DataFrame:
+    """Store fitted models; those that fail a check are listed in a ``failed_checks`` table beside them."""
     work = run_dir(spark, name)
-    save_models(R.fit_models(obs, min_rows=min_rows), f"{work}/regime_models")
+    save_models(models, f"{work}/regime_models")
     return passing_models(load_models(spark, f"{work}/regime_models"), f"{work}/failed_checks")
 
 
@@ -160,9 +169,14 @@ def passing_models(models: DataFrame, failures: str) -> DataFrame:
 
 
 def fit_regime_model(spark: SparkSession, base: str, ticker: str = R.ANCHOR) -> DataFrame:
-    """Fit, check and store the anchor series' five-state regime model."""
-    obs = observations(read_bars(spark, base), ticker=ticker)
-    models = _fit_and_store(spark, obs, 1, "fit-anchor")
+    """Fit, check and store the anchor series' five-state regime model.
+
+    A long series is fitted block by block, with the same result as in one task.
+    """
+    bars = read_bars(spark, base)
+    obs = observations(bars, ticker=ticker)
+    fitted = fit_series(obs, MODEL_FEATURES, R.N_STATES, R.MAX_ITER) if is_long(bars, ticker) else R.fit_models(obs)
+    models = _store(spark, fitted, "fit-anchor")
     if models.limit(1).count() == 0:
         raise RuntimeError(f"regime model fit for {ticker} produced no model")
     return models
@@ -171,7 +185,7 @@ def fit_regime_model(spark: SparkSession, base: str, ticker: str = R.ANCHOR) ->
 def fit_regime_models_by_ticker(spark: SparkSession, base: str) -> DataFrame:
     """One checked regime model per ticker with at least 250 observation rows."""
     obs = observations(read_bars(spark, base))
-    return _fit_and_store(spark, obs, R.MIN_ROWS_PER_TICKER, "fit-by-ticker")
+    return _store(spark, R.fit_models(obs, min_rows=R.MIN_ROWS_PER_TICKER), "fit-by-ticker")
 
 
 def validate_regime_models(spark: SparkSession, base: str) -> DataFrame:
