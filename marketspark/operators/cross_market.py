@@ -63,18 +63,9 @@ DEFAULT_COLUMNS = [s.feature for s in DEFAULT_SPECS]
 REQUIRED_SERIES = ("SP500", "VIX", "GOLD", "OIL", "DOLLAR", "US10Y")
 
 
-def specs_from_table(specs: DataFrame) -> list[CrossSpec]:
-    """Enabled rows of a cross_specs table as CrossSpec objects.
-
-    The table is a fixed list of feature definitions (metadata, not data), so
-    it is read to the driver to shape the plan.
-    """
-    rows = specs.where(F.col("enabled")).orderBy("feature").collect()
-    out = []
-    for r in rows:
-        out.append(CrossSpec(r["feature"], r["kind"], r["left_ticker"], r["right_ticker"],
-                             r["window_rows"], r["threshold"]))
-    return out
+def named(name: str) -> Column:
+    """The column of that very name, which may hold dots and backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def daily_means(bars: DataFrame, tickers, key: str = "Ticker", date: str = "Date",
@@ -98,15 +89,15 @@ def forward_fill_calendar(wide: DataFrame, columns, date: str = "Date",
     """
     blk = F.floor(F.datediff(F.col(date), F.lit("1970-01-01").cast("date")) / block_days)
     wide = wide.withColumn("_blk", blk)
-    lasts = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(date))).alias(f"_last_{c}")
-             for c in columns]
+    lasts = [F.max_by(named(c), F.when(named(c).isNotNull(), F.col(date))).alias(f"_last_{i}")
+             for i, c in enumerate(columns)]
     blocks = wide.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"), *lasts)
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carries = blocks.select(
         "_blk",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}")
-          for c in columns])
+        *[F.last(f"_last_{i}", ignorenulls=True).over(before).alias(f"_carry_{i}")
+          for i in range(len(columns))])
     inside = Window.partitionBy("_blk").orderBy(date)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # ``carries`` has one row per block of ``block_days`` days, so its size is
@@ -116,8 +107,8 @@ def forward_fill_calendar(wide: DataFrame, columns, date: str = "Date",
     filled = (wide.join(F.broadcast(carries), "_blk", "left")
               .select(date,
                       (F.col("_offset") + F.row_number().over(inside) - 1).alias("_rn"),
-                      *[F.coalesce(F.last(c, ignorenulls=True).over(upto), F.col(f"_carry_{c}"))
-                        .alias(c) for c in columns]))
+                      *[F.coalesce(F.last(named(c), ignorenulls=True).over(upto), F.col(f"_carry_{i}"))
+                        .alias(c) for i, c in enumerate(columns)]))
     return filled
 
 
@@ -136,9 +127,10 @@ def with_halo(filled: DataFrame, halo: int, block: int = ROW_BLOCK) -> DataFrame
 def rolling_corr_parts(a: str, b: str, n: int, w: Window, prefix: str) -> dict:
     """Window aggregates of a trailing n-row Pearson correlation, as helper
     columns (see :func:`corr_from_parts`)."""
+    a, b = named(a), named(b)
     frame = w.rowsBetween(1 - n, Window.currentRow)
     return {
-        f"{prefix}_n": F.count(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), 1)).over(frame),
+        f"{prefix}_n": F.count(F.when(a.isNotNull() & b.isNotNull(), 1)).over(frame),
         f"{prefix}_cov": F.covar_samp(a, b).over(frame),
         f"{prefix}_sa": F.stddev_samp(a).over(frame),
         f"{prefix}_sb": F.stddev_samp(b).over(frame),
@@ -171,12 +163,12 @@ def cross_features(bars: DataFrame, specs=DEFAULT_SPECS, date: str = "Date",
         if s.kind == "corr":
             raw.update(rolling_corr_parts(s.left, s.right, int(s.window_rows), w, f"_c{i}"))
         elif s.kind == "change":
-            raw[f"_lag{i}"] = F.lag(F.col(s.left), 1).over(w)
+            raw[f"_lag{i}"] = F.lag(named(s.left), 1).over(w)
     blocked = blocked.withColumns(raw) if raw else blocked
     cols = []
     for i, s in enumerate(specs):
-        left = F.col(s.left)
-        right = F.col(s.right) if s.right else None
+        left = named(s.left)
+        right = named(s.right) if s.right else None
         if s.kind == "corr":
             value = corr_from_parts(int(s.window_rows), f"_c{i}")
         elif s.kind == "spread":
@@ -206,13 +198,6 @@ def default_cross_features(bars: DataFrame) -> DataFrame:
     return out.withColumn("vix_high", F.col("vix_high").cast("int")).select("Date", *DEFAULT_COLUMNS)
 
 
-def cross_features_long(bars: DataFrame, specs) -> DataFrame:
-    """One row per calendar date and feature: (Date, feature, value)."""
-    specs = list(specs)
-    wide = cross_features(bars, specs)
-    return wide.unpivot("Date", [s.feature for s in specs], "feature", "value")
-
-
 def attach_by_date(bars: DataFrame, per_date: DataFrame, date: str = "Date") -> DataFrame:
     """Left-join a per-calendar-date table onto the bars.
 

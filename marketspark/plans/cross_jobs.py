@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketspark.operators.cross_market import (
-    DEFAULT_COLUMNS, attach_by_date, cross_features_long, daily_means,
-    default_cross_features, filled_closes, specs_from_table,
+    DEFAULT_COLUMNS, attach_by_date, daily_means, default_cross_features, filled_closes,
 )
+from marketspark.operators.pair_features import pair_features
 from marketspark.schemas import MARKET_SERIES
 from marketspark.sources.tables import read_bars, read_table
 
@@ -55,6 +54,4 @@ def attach_market(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_features_from_specs(spark: SparkSession, base: str) -> DataFrame:
     """Every enabled feature of the cross_specs table, one row per date and feature."""
-    specs = specs_from_table(read_table(spark, base, "cross_specs"))
-    long = cross_features_long(read_bars(spark, base), specs)
-    return long.select("Date", "feature", F.col("value").cast("double").alias("value"))
+    return pair_features(read_bars(spark, base), read_table(spark, base, "cross_specs"))
