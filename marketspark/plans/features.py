@@ -20,11 +20,13 @@ from marketspark.operators.cross_market import (
     attach_by_date, default_cross_features, require_series,
 )
 from marketspark.operators.indicators import per_ticker_features
+from marketspark.operators.long_series import features_by_block
 
 
 def build_features(bars: DataFrame, check_series: bool = True,
                    tickers: DataFrame | None = None,
-                   partitions: int | None = None, ticker: str | None = None) -> DataFrame:
+                   partitions: int | None = None, ticker: str | None = None,
+                   long_series: bool = False) -> DataFrame:
     """Bars plus all 35 feature and label columns, in the table's column order.
 
     With ``tickers`` (a one-column ``Ticker`` table) only those tickers' rows
@@ -32,7 +34,8 @@ def build_features(bars: DataFrame, check_series: bool = True,
     ``ticker`` does the same for one name, as a filter that reaches the scan.
     With ``partitions`` the per-ticker rows are hash-partitioned on Ticker into
     that many partitions (instead of the adaptive shuffle count), a layout
-    later per-ticker steps reuse.
+    later per-ticker steps reuse. With ``long_series`` one ticker's rows spread
+    over several tasks, which pays from some hundred thousand rows per ticker.
     """
     if check_series:
         require_series(bars)
@@ -41,7 +44,7 @@ def build_features(bars: DataFrame, check_series: bool = True,
         own = own.where(F.col("Ticker") == ticker)
     if partitions:
         own = own.repartition(partitions, "Ticker")
-    per_ticker = per_ticker_features(own)
+    per_ticker = features_by_block(own) if long_series else per_ticker_features(own)
     cross = default_cross_features(bars)
     out = attach_by_date(per_ticker, cross)
     return out.select(*schemas.BAR_COLUMNS, *schemas.FEATURE_COLUMNS)
