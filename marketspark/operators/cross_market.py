@@ -198,6 +198,23 @@ def default_cross_features(bars: DataFrame) -> DataFrame:
     return out.withColumn("vix_high", F.col("vix_high").cast("int")).select("Date", *DEFAULT_COLUMNS)
 
 
+def known_at_close(bars: DataFrame, per_date: DataFrame, instruments: DataFrame, late: tuple[str, ...] = ("US", "GL")) -> DataFrame:
+    """Each bar's Ticker and Date with the market features known when its own market closed.
+
+    ``per_date`` is known once trading ends on the ``late`` calendars. Their bars get
+    the latest row up to their own date, all others the latest one before it.
+    ``market_date`` tells which; it and the features are NULL before the first.
+    """
+    closes = instruments.select(F.col("ticker").alias("Ticker"), F.col("calendar").isin(*late).alias("closes_late"))
+    asked = F.when(F.col("closes_late"), F.col("Date")).otherwise(F.date_sub("Date", 1))
+    rows = bars.select("Ticker", "Date").join(closes, "Ticker", "left").select("Ticker", "Date", asked.alias("asked"))
+    market = per_date.withColumn("market_date", F.col("Date"))
+    days = rows.select(F.col("asked").alias("Date"), F.lit(None).cast("date").alias("market_date")) \
+        .unionByName(market.select("Date", "market_date")).groupBy("Date").agg(F.max("market_date").alias("market_date"))
+    known = forward_fill_calendar(days, ["market_date"]).select(F.col("Date").alias("asked"), "market_date")
+    return attach_by_date(rows, known.join(market.drop("Date"), "market_date", "left"), "asked").drop("asked")
+
+
 def attach_by_date(bars: DataFrame, per_date: DataFrame, date: str = "Date") -> DataFrame:
     """Left-join a per-calendar-date table onto the bars.
 

@@ -96,20 +96,22 @@ def forward(model: GaussianHMM, log_b: np.ndarray):
     return alpha, scale, float(np.log(scale).sum() + shift.sum())
 
 
-def filtered(model: GaussianHMM, z: np.ndarray) -> np.ndarray:
-    """T x K probabilities of the state at each row given the rows so far.
+def filtered(model: GaussianHMM, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rows so far say: the state probabilities at each row (T x K), and the
+    log density of each row given those before it.
 
-    Computed in logarithms, so rows sum to 1 however unlikely an observation is.
+    Computed in logarithms, so probabilities sum to 1 however unlikely an observation is.
     """
     log_b, log_a = log_densities(z, model.means, model.covs), _log(model.trans)
-    out, at = np.empty_like(log_b), _log(model.start)
+    out, density, at = np.empty_like(log_b), np.empty(len(z)), _log(model.start)
     for t in range(len(z)):
         if t:
             at = np.logaddexp.reduce(at[:, None] + log_a, axis=0)
         at = at + log_b[t]
-        at -= np.logaddexp.reduce(at)
+        density[t] = np.logaddexp.reduce(at)
+        at -= density[t]
         out[t] = np.exp(at)
-    return out / out.sum(axis=1, keepdims=True)
+    return out / out.sum(axis=1, keepdims=True), density
 
 
 def log_likelihood(model: GaussianHMM, z: np.ndarray) -> float:

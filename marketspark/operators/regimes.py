@@ -38,6 +38,16 @@ FILTERED = T.StructType([
     T.StructField("probabilities", T.ArrayType(T.DoubleType())),
     T.StructField("state", T.IntegerType()),
 ])
+EXPLAINED = T.StructType([
+    T.StructField("model_key", T.StringType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("trained_through", T.DateType()),
+    T.StructField("training_rows", T.LongType()),
+    T.StructField("recent_rows", T.LongType()),
+    T.StructField("training_per_row", T.DoubleType()),
+    T.StructField("training_deviation", T.DoubleType()),
+    T.StructField("recent_per_row", T.DoubleType()),
+])
 SCORED = T.StructType([
     T.StructField("model_key", T.StringType()),
     T.StructField("rows", T.LongType()),
@@ -183,7 +193,7 @@ def _filter_group(key, obs_pdf: pd.DataFrame, models_pdf: pd.DataFrame) -> pd.Da
         return pd.DataFrame({f.name: pd.Series(dtype=object) for f in FILTERED.fields})
     row = models_pdf.iloc[0]
     model, center, scale, names = _model_from_row(row)
-    chances = hmm.filtered(model, (_observations(obs_pdf, names) - center) / scale)
+    chances, _ = hmm.filtered(model, (_observations(obs_pdf, names) - center) / scale)
     return pd.DataFrame({"model_key": row["model_key"], "Date": obs_pdf["Date"].to_numpy(),
                          "probabilities": list(chances), "state": chances.argmax(axis=1).astype("int32")})
 
@@ -195,6 +205,30 @@ def filter_states(obs: DataFrame, models: DataFrame) -> DataFrame:
         "model_key", "Date", "probabilities", "state", "regime")
 
 
+def _explain_group(key, obs_pdf: pd.DataFrame, models_pdf: pd.DataFrame) -> pd.DataFrame:
+    obs_pdf, row = obs_pdf.sort_values("Date"), models_pdf.iloc[0]
+    model, center, scale, names = _model_from_row(row)
+    density = hmm.filtered(model, (_observations(obs_pdf, names) - center) / scale)[1] if len(obs_pdf) else np.empty(0)
+    past = (pd.to_datetime(obs_pdf["Date"]) <= pd.Timestamp(row["trained_through"])).to_numpy(bool)
+    training, recent = density[past], density[~past]
+    return pd.DataFrame([(row["model_key"], row["ticker"], row["trained_through"], len(training), len(recent),
+                          training.mean() if len(training) else None, training.std() if len(training) else None,
+                          recent.mean() if len(recent) else None)], columns=EXPLAINED.fieldNames())
+
+
+def stale_models(obs: DataFrame, models: DataFrame, deviations: float = 2.0, min_recent: int = 21) -> DataFrame:
+    """How well each model explains its ticker's rows since its training, against the training rows.
+
+    Every row is scored by its log density given the rows before it. A model is
+    ``stale`` if the recent mean lies more than ``deviations`` standard deviations of
+    the training rows below theirs; NULL without training rows or with fewer than
+    ``min_recent`` later ones.
+    """
+    limit = F.col("training_per_row") - deviations * F.col("training_deviation")
+    known = (F.col("training_rows") > 0) & (F.col("recent_rows") >= min_recent)
+    return _cogroup(obs, models, _explain_group, EXPLAINED).withColumn("stale", F.when(known, F.col("recent_per_row") < limit))
+
+
 def state_profile(decoded: DataFrame) -> DataFrame:
     """Per model and visited state: rows and mean unscaled volatility_30d."""
     return decoded.groupBy("model_key", "state").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.operators.cross_market import (
-    DEFAULT_COLUMNS, attach_by_date, daily_means, default_cross_features, filled_closes,
+    DEFAULT_COLUMNS, attach_by_date, daily_means, default_cross_features, filled_closes, known_at_close,
 )
 from marketspark.operators.pair_features import pair_features
 from marketspark.schemas import MARKET_SERIES
@@ -52,6 +52,13 @@ def attach_market(spark: SparkSession, base: str) -> DataFrame:
         "Ticker", "Date", *DEFAULT_COLUMNS)
 
 
+def market_known_at_close(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored bar with the latest cross-market features its market could know at its close."""
+    bars = read_bars(spark, base)
+    known = known_at_close(bars, default_cross_features(bars), read_table(spark, base, "instruments"))
+    return known.select("Ticker", "Date", "market_date", *DEFAULT_COLUMNS)
+
+
 def cross_features_from_specs(spark: SparkSession, base: str) -> DataFrame:
     """Every enabled feature of the cross_specs table, one row per date and feature."""
     return pair_features(read_bars(spark, base), read_table(spark, base, "cross_specs"))

@@ -15,11 +15,12 @@ from marketspark.operators import ingest
 from marketspark.schemas import BAR_COLUMNS, BARS, PRICE_COLUMNS
 from marketspark.session import run_dir
 from marketspark.sources.bar_store import (
-    merge_into_store, read_bar_store, store_summary, write_bars_by_ticker,
+    append_to_store, read_bar_store, store_summary, write_bars_by_ticker,
 )
 from marketspark.sources.csv_io import read_csv, write_csv
 from marketspark.sources.tables import read_bars, read_table
 from marketspark.sources.vendor import read_landed_files
+from marketspark.sources.versioned_bars import append_version, read_version
 
 
 def _inputs(spark: SparkSession, base: str):
@@ -88,13 +89,18 @@ def run_refresh(spark: SparkSession, store: str, feed: DataFrame, instruments: D
     report_path = f"{work}/load_report"
     ingest.load_report(instruments, stored, new, deliveries).write.mode("overwrite") \
         .parquet(report_path)
-    merge_into_store(spark, store, new, f"{work}/staging", staged=True)
+    append_to_store(new, store)
     summary_path = f"{work}/summary"
     store_summary(spark, store).write.mode("overwrite").parquet(summary_path)
     return {"bars": store, "landed": landed_path, "load_report": report_path,
             "summary": summary_path}
 
 
+def refresh_version(spark: SparkSession, table: str, feed: DataFrame, instruments: DataFrame) -> int:
+    """Publish the next version of a versioned bar table: the current one plus the landed bars a refresh accepts."""
+    return append_version(spark, table, ingest.accepted_bars(feed, instruments, read_version(spark, table)))
+
+
 def seed_store(spark: SparkSession, base: str, store: str) -> None:
     """Create a bar table at ``store`` holding a folder's stored_bars."""
     write_bars_by_ticker(read_bars(spark, base), store)
@@ -114,6 +120,14 @@ def refresh_bars(spark: SparkSession, base: str) -> DataFrame:
     return read_bar_store(spark, store)
 
 
+def refreshed_bars(spark: SparkSession, base: str) -> DataFrame:
+    """What a refresh makes of ``stored_bars``, without a store: the accepted bars are written once and added."""
+    feed, instruments = _inputs(spark, base)
+    stored, path = read_bars(spark, base), f"{run_dir(spark, 'accepted')}/accepted"
+    ingest.accepted_bars(feed, instruments, stored).write.parquet(path)
+    return ingest.refreshed_bars(stored, spark.read.parquet(path))
+
+
 def load_report(spark: SparkSession, base: str) -> DataFrame:
     """Per registered ticker: rows found and added, status and last download."""
     feed, instruments = _inputs(spark, base)

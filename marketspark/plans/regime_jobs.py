@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import series_window
+from marketspark.operators import drift
 from marketspark.operators import regimes as R
 from marketspark.operators.cross_market import attach_by_date
 from marketspark.operators.model_checks import validate_models
 from marketspark.operators.series_blocks import decode_blocks, fit_series, pack_blocks
 from marketspark.plans.features import build_features, write_table
+from marketspark.plans.ingest_jobs import refreshed_bars
 from marketspark.schemas import MODEL_FEATURES
 from marketspark.session import run_dir
 from marketspark.sources.model_store import load_models, save_models
@@ -209,6 +211,22 @@ def regime_model_log_likelihood(spark: SparkSession, base: str) -> DataFrame:
     return R.score_models(obs, models)
 
 
+def _refreshed_observations(spark: SparkSession, base: str, models: DataFrame) -> DataFrame:
+    return observations(refreshed_bars(spark, base), _model_tickers(models))
+
+
+def stale_models(spark: SparkSession, base: str) -> DataFrame:
+    """Stored models against the bars since their training, landed ones included."""
+    models = read_models(spark, base)
+    return R.stale_models(_refreshed_observations(spark, base, models), models)
+
+
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per stored model, feature and month since its training: how far the feature has moved."""
+    models = read_models(spark, base)
+    return drift.feature_drift(_refreshed_observations(spark, base, models), models)
+
+
 def regime_forward_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """State probabilities of each stored model per date, from observations up to that date."""
     models = read_models(spark, base)

@@ -1,8 +1,8 @@
 """Parquet tables of a market data folder.
 
 A folder holds one Parquet dataset per table (``stored_bars.parquet``,
-``bar_feed.parquet`` ...). Reads use the declared schemas, so a table whose
-columns drift fails instead of silently changing types.
+``bar_feed.parquet`` ...). Reads use the declared schemas: a column of another type
+fails the read, a column that is missing comes back as nulls.
 """
 
 from __future__ import annotations

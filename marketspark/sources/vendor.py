@@ -14,7 +14,7 @@ from marketspark.operators.joins import join_checked_small
 from marketspark.schemas import PRICE_COLUMNS
 
 FILE_COLUMNS = ["Date", *PRICE_COLUMNS, "Volume"]
-MAX_COLUMNS = 32  # a needed column beyond this place counts as missing
+_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'  # one that is not inside quotes
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -24,10 +24,9 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     number are NULL. Raises ValueError if a file lacks a needed column; other
     columns are ignored.
     """
-    places = [f"c{i}" for i in range(MAX_COLUMNS)]
-    schema = ", ".join(f"{c} string" for c in [*places, "source_file", "symbol"])
-    lines = spark.read.schema(schema).csv(path).select(
-        "source_file", "symbol", F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("file"),
+    fields = F.transform(F.split("value", _COMMA), lambda x: F.regexp_replace(x, '^"|"$', ""))
+    lines = spark.read.schema("value string, source_file string, symbol string").text(path).where("trim(value) <> ''").select(
+        "source_file", "symbol", fields.alias("fields"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"))
     headers = lines.where("block = 0").withColumn("line", F.monotonically_increasing_id()) \
         .groupBy("file").agg(F.min_by("fields", "line").alias("header"))

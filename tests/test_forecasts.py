@@ -78,6 +78,9 @@ def test_vendor_files_are_read_by_their_own_headers(spark, tmp_path):
     full = (dt.date(2024, 1, 2), 1.0, 2.0, 3.0, 4.0, 5)
     assert [tuple(r) for r in rows] == [("a/1.csv", "007", *full), ("b.csv", "^X", *full),
                                         ("b.csv", "^X", dt.date(2024, 1, 3), None, None, None, None, None)]
+    notes = ",".join(f"note{i}" for i in range(60))
+    land(tmp_path, "wide.csv", "W", f'{notes},Volume,Open,Low,High,Close,"Date"\n{"," * 59}"a, b",5,4,3,2,1,2024-01-02\n')
+    assert [tuple(r) for r in load_vendor_files(spark, str(tmp_path)).where("symbol = 'W'").collect()] == [("wide.csv", "W", *full)]
     land(tmp_path, "c.csv", "Y", "Date,Close,High,Low,Volume\n2024-01-02,1,2,3,5\n")
     with pytest.raises(ValueError, match="Open"):
         load_vendor_files(spark, str(tmp_path))

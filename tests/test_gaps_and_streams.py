@@ -97,6 +97,17 @@ def test_new_features_extend_one_table_and_a_rerun_adds_nothing(spark):
     assert spark.read.parquet(table).count() == later.count()
 
 
+def test_later_features_use_bars_added_since_the_stored_history(spark):
+    table = f"{tempfile.mkdtemp(prefix='features-test-')}/features"
+    history = bars(spark, [float(i % 7 + 1) for i in range(60)])
+    stored = history.where(F.col("Date") < "2020-02-10")
+    for until in ("2020-02-15", "2020-02-20"):  # the stored history stays as it was
+        new = history.where((F.col("Date") >= "2020-02-10") & (F.col("Date") < until))
+        assert daily.append_new_features(spark, stored, new, table) == 5
+    whole = daily.new_bar_features(stored, new)
+    assert sorted(map(tuple, spark.read.parquet(table).collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_volume_means_and_ratios(spark):
     rows = [(DAY + dt.timedelta(i), 1.0, 1.0, 1.0, 1.0, v, t) for t, volumes in
             (("A", [10] * 19 + [30, 0, None]), ("Z", [0] * 21)) for i, v in enumerate(volumes)]
@@ -110,9 +121,10 @@ def test_filtered_states_use_no_later_rows():
     model = hmm.GaussianHMM(np.array([0.5, 0.5]), np.array([[0.9, 0.1], [0.2, 0.8]]), np.array([[0.0], [3.0]]),
                             np.ones((2, 1, 1)))
     z = np.array([[0.1], [2.9], [1e4], [3.1]])
-    chances = hmm.filtered(model, z)
+    chances, density_given_past = hmm.filtered(model, z)
+    assert np.isclose(density_given_past[:2].sum(), hmm.log_likelihood(model, z[:2]))
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-12)
-    assert np.allclose(hmm.filtered(model, z[:2]), chances[:2])
+    assert np.allclose(hmm.filtered(model, z[:2])[0], chances[:2])
     density = np.exp(-0.5 * (z[:2] - np.array([0.0, 3.0])) ** 2)
     first = density[0] / density[0].sum()
     second = first @ model.trans * density[1]
