@@ -3,6 +3,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -75,17 +76,45 @@ def test_license_phrases_and_notices(make_docs, odd_rows):
     assert rows[1]["n_words"] == 0 and rows[1]["first_word"] is None
 
 
-def test_blocks_match_every_template_that_is_contained():
-    """The filters of the join keep each window that holds enough of a template."""
+def test_no_notice_gets_the_label_of_another_license(make_docs):
+    texts = {"released under the Creative Commons license": "", "Released under the Apache License": "",
+             "Licensed under the Mozilla Public License, version 2.0": "mpl-2.0", "Licensed under the Apache License 2.0": "apache-2.0",
+             "licensed under the GNU General Public License, version 3": "gpl,gpl-3.0", "Released under the MIT license": "mit"}
+    padded = {i: "w " * (7 * i) + text + " w" * 40 for i, text in enumerate(texts)}
+    rows = licenses.license_report(make_docs(padded.items())).collect()
+    assert {list(texts)[r["doc_id"]]: r["labels"] for r in rows} == texts
+
+
+def test_joined_notices_equal_all_comparisons(make_docs):
+    """Every window against every template, on made-up texts from template words."""
     rng = random.Random(2)
-    words = [w.encode() for w in "a b c d e f g h i j".split()]
-    rank = {w: i for i, w in enumerate(words[:6])}
-    for _ in range(300):
-        text = rng.choices(words, k=40)
-        blocks = dict(licenses.text_blocks(text, rank, frozenset(words[:2]), 4))
-        for start in range(0, 40, 4):
-            window = text[start:start + 8]
-            assert (start in blocks) or not set(window) & set(words[:2])
+    pieces = [text for _, text, _ in licenses.NOTICES]
+    texts = []
+    for _ in range(150):
+        words = rng.choices("some other words here".split(), k=rng.randint(0, 50))
+        for notice in rng.sample(pieces, rng.randint(0, 2)):
+            at = rng.randint(0, len(words))
+            words[at:at] = [w for w in notice.split() if rng.random() < 0.9]
+        texts.append(" ".join(words))
+    expected = []
+    for text in texts:
+        words, labels = licenses.words_of(text), {label for _, label in licenses.phrase_places(licenses.words_of(text), licenses.PHRASES)}
+        for label, notice, names in licenses.NOTICES:
+            half, template = licenses.half_window(notice), set(licenses.words_of(notice))
+            for start in range(0, max(1, len(words)), half):
+                window = set(words[start:start + 2 * half])
+                if len(template & window) >= 0.8 * len(template) - 1e-9 and window.issuperset(licenses.words_of(names)):
+                    labels.add(label)
+        expected.append(",".join(sorted(labels)))
+    found = {r["doc_id"]: r["labels"] for r in licenses.license_report(make_docs(enumerate(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == expected and len(set(expected)) > 10
+
+
+def test_a_million_words_of_phrases_take_seconds():
+    words = licenses.words_of("cc by " * 500_000)
+    began = time.process_time()
+    places = licenses.phrase_places(words, licenses.PHRASES)
+    assert [w for w, _ in places] == list(range(0, 1_000_000, 2)) and time.process_time() - began < 20
 
 
 @pytest.fixture(scope="module")
