@@ -2,7 +2,8 @@
 
 Disguise is treated as a noisy channel: a writer replaces letters by look-alike
 digits and signs, repeats them, or puts spaces and marks between them. Each odd
-token is a lattice of the letters every character may stand for, and the Viterbi
+token, or run of single characters, is a lattice of the letters every character may
+stand for, in which a gap may join two letters or part two words. The Viterbi
 algorithm picks the reading that a character trigram model of the whole corpus
 finds likeliest.
 
@@ -42,7 +43,8 @@ _SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~€«»¿¡„“”’…"
 _LONG_RUN = re.compile(r"(.)\1{2,}")
 _DOUBLE = re.compile(r"(.)\1")
 _NO_LOOKALIKES = "".join(c for c in _SIGNS if c not in LOOKALIKES)
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_] ){2,}[^\W_](?!\S)")
+_SINGLE = rf"(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])"
+_SPACED = re.compile(rf"(?<!\S)(?:{_SINGLE}\s{{1,3}}){{2,60}}{_SINGLE}(?!\S)")  # longer runs are read in parts
 _CLASSES = np.zeros(256, np.int64)
 _CLASSES[97:123] = _CLASSES[65:91] = range(1, 27)
 _CLASSES[128:] = 27
@@ -53,10 +55,19 @@ def _letter_class(c: str) -> int:
 
 
 def restore(token: str, logp: np.ndarray) -> str:
-    """The likeliest plain spelling of an odd token under trigram log probabilities [a, b, next]."""
+    """The likeliest plain spelling of an odd token under trigram log probabilities [a, b, next].
+
+    A space in the token may part two words of the spelling or mean nothing.
+    """
     paths = {(0, 0): (0.0, "")}  # the last two letter classes -> best score and spelling
     last = ""
     for c in token:
+        if c == " ":
+            for (a, b), (score, spelt) in list(paths.items()):
+                parted = score + logp[a, b, 0]
+                if b and ((0, 0) not in paths or parted > paths[0, 0][0]):
+                    paths[0, 0] = (parted, f"{spelt} ")
+            continue
         if c.isalpha():
             choices = [(c, 0.0)] + ([("", REPEAT_COST)] if c == last else [])
         else:
@@ -90,8 +101,11 @@ def readings(token: str, logp: np.ndarray) -> list[str]:
     """The words a lower-case token may stand for.
 
     A doubled letter may belong to the word or disguise it, so such a token is read
-    both ways. A token of look-alikes only is read as letters.
+    both ways. A token of look-alikes only is read as letters. A run of single
+    characters with spaces between them is read as the words it spells.
     """
+    if " " in token:
+        return sorted(set(restore(token, logp).split()))
     found = {plain_word(token, logp)}
     core = token.strip(_SIGNS)
     if core.isalpha() and _DOUBLE.search(core):
@@ -109,7 +123,7 @@ def document_words(text: str | None, known: dict, read) -> list:
         return []
     low = text.lower()
     tokens = set(low.split())
-    tokens.update(m[0].replace(" ", "") for m in _SPACED.finditer(low))
+    tokens.update(" ".join(m[0].split()) for m in _SPACED.finditer(low) if any(map(str.isalpha, m[0])))
     out = []
     for token in tokens:
         found = known.get(token)
@@ -198,6 +212,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_docs
                  max_entries: int = LEXICON) -> ToxicityModel:
     """Fit on labelled documents outside fold 0, at most ``sample_docs`` of them.
 
+    The lexicon holds the ``max_entries`` most telling entries at most; the bound on the
+    labelled documents bounds how many there are to choose from.
+
     Null labels are skipped and a document labelled twice counts as toxic if any
     label says so. Without labels of both kinds, every text gets the share of
     toxic labels (0 without any).
@@ -221,8 +238,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, sample_docs
 
     # Copies of one text mostly share their smallest shingle hash and count once.
     sampled = saved(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # sample_docs rows at most
-                    .select("toxic", read("text").alias("r")).groupBy("toxic", "r.family")
-                    .agg(F.first("r.entries").alias("entries")), "toxicity-sample")
+                    .select("doc_id", "toxic", read("text").alias("r")).groupBy("toxic", "r.family")
+                    .agg(F.min_by("r.entries", F.struct("doc_id", "r.entries")).alias("entries")), "toxicity-sample")
     totals = sampled.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("bad")).first()
     n, bad = totals["n"], totals["bad"]
     if not 0 < bad < n:

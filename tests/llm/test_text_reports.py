@@ -1,5 +1,6 @@
 """Per-document reports against plain Python on whole texts."""
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -162,19 +163,64 @@ def test_toxicity_is_learned_and_disguise_undone(make_docs, spark):
     assert next(r for r in rows if r["doc_id"] == 5000)["predicted"] == 1
 
 
-def test_doubled_letters_and_words_of_signs_are_read():
-    """Invented disguises of words that the character model knows."""
+def character_model(*words):
     counts = np.full((toxicity.LETTERS,) * 3, 0.01)
-    for word in ("stupid", "sol", "glass"):
+    for word in words:
         x = [0, 0, *(ord(c) - 96 for c in word), 0]
         for gram in zip(x, x[1:], x[2:]):
             counts[gram] += 1
-    logp = np.log(counts / counts.sum(axis=2, keepdims=True))
+    return np.log(counts / counts.sum(axis=2, keepdims=True))
+
+
+def test_doubled_letters_and_words_of_signs_are_read():
+    """Invented disguises of words that the character model knows."""
+    logp = character_model("stupid", "sol", "glass")
     assert "stupid" in toxicity.readings("stuupid", logp) and "sol" in toxicity.readings("$0|,", logp)
     assert "sol" in toxicity.readings("501", logp) and "glass" in toxicity.readings("glass", logp)
     assert toxicity.readings("12/05", logp) == toxicity.readings("--", logp) == []
 
 
+def test_spaced_letters_are_joined_and_parted():
+    logp = character_model("stupid", "you", "are")
+    read = lambda text: {w for found in toxicity.document_words(text, {}, lambda t: toxicity.readings(t, logp)) for w in found}
+    for text in ("s t u p i d", "y o u s t u p i d", "so $ t u p i d .", "y  o  u  s  t  u  p  i  d", "you a r e s t u p 1 d"):
+        assert "stupid" in read(text), text
+    assert {"you", "are"} <= read("y o u a r e s t u p i d") and "stupid" not in read("1 2 3 4 5")
+
+
+def test_restored_spelling_is_the_best_of_all_readings():
+    """Every reading of short made-up tokens, scored as a whole."""
+    rng, logp = random.Random(7), character_model("stupid", "see", "ill", "cat", "a")
+
+    def readings_with_scores(token):
+        options, last = [], ""
+        for c in token:
+            if c == " ":
+                options.append([("", 0.0), (" ", 0.0)])
+                continue
+            if c.isalpha():
+                options.append([(c, 0.0)] + [("", toxicity.REPEAT_COST)] * (c == last))
+            else:
+                swaps = [(x, toxicity.SWAP_COST) for x in toxicity.LOOKALIKES.get(c, "")]
+                options.append(swaps + [("", toxicity.DROP_COST)] * (not (swaps and c.isdigit())))
+            last = c
+        for choice in itertools.product(*options):
+            spelt = "".join(x for x, _ in choice)
+            if spelt != spelt.strip() or "  " in spelt:
+                continue
+            score = -sum(cost for _, cost in choice)
+            for word in spelt.split(" "):
+                x = [0, 0, *(ord(c) - 96 for c in word), 0]
+                score += sum(logp[gram] for gram in zip(x, x[1:], x[2:]))
+            yield score, spelt
+
+    for _ in range(400):
+        token = " ".join("".join(rng.choices("stupidcael1$.", k=rng.randint(1, 3))) for _ in range(rng.randint(1, 3)))
+        scores = sorted(readings_with_scores(token), reverse=True)
+        best = {spelt for score, spelt in scores if score > scores[0][0] - 1e-9}
+        assert toxicity.restore(token, logp).strip() in best, token
+
+
 def test_without_labels_every_text_gets_one_score(make_docs, odd_rows, spark):
     rows = toxicity.toxicity_report(make_docs(odd_rows), spark.createDataFrame([], "doc_id long, toxic int")).collect()
     assert len(rows) == len(odd_rows) and {r["predicted"] for r in rows} == {0}
