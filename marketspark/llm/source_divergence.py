@@ -22,6 +22,7 @@ from marketspark.llm.tables import saved
 NOT_A_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCS = 10  # documents of a language that must hold a term
 TOP_TERMS = 10
+SLICE_BYTES = 4 << 20  # of a batch that are split into words at once
 BLOCK_ROWS = 1 << 19  # partial counts that a task holds before it merges them
 SHARD_CELLS = 200_000  # terms times sources of one shard
 _KEYS = ["lang", "source", "term"]
@@ -52,10 +53,16 @@ def merged(tables: list[pa.Table]) -> pa.Table:
     return pa.table({c: total[c if c in _KEYS else f"{c}_sum"] for c in (*_KEYS, "n", "docs")})
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
-    for batch in batches:
-        held.append(count_batch(batch))
+    for part in _slices(batches):
+        held.append(count_batch(part))
         if sum(map(len, held)) > BLOCK_ROWS:
             held = [merged(held)]
             if len(held[0]) > BLOCK_ROWS // 2:
