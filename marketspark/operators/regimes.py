@@ -111,6 +111,7 @@ def _model_from_row(row) -> tuple[hmm.GaussianHMM, np.ndarray, np.ndarray, list[
     covs = np.array([[list(r) for r in m] for m in row["covariances"]], dtype=float)
     center = np.asarray(row["center"], dtype=float)
     scale = np.asarray(row["scale"], dtype=float)
+    scale = np.where(scale == 0, 1.0, scale)  # a feature that was constant in training
     return hmm.GaussianHMM(start, trans, means, covs), center, scale, list(row["features"])
 
 

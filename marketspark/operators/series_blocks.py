@@ -242,7 +242,8 @@ def _parts(row: dict) -> tuple[hmm.GaussianHMM, np.ndarray]:
               for c in ("transition", "means", "covariances")]
     names = list(row["names"])
     x = np.frombuffer(row["x"]).reshape(-1, len(names))[:, [names.index(f) for f in row["features"]]]
-    return hmm.GaussianHMM(np.array(row["start_prob"]), *nested), (x - row["center"]) / row["scale"]
+    scale = np.where(row["scale"] == 0, 1.0, row["scale"])  # a feature that was constant in training
+    return hmm.GaussianHMM(np.array(row["start_prob"]), *nested), (x - row["center"]) / scale
 
 
 def _best_moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

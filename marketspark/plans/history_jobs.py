@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import backtest, history
+from marketspark.operators import backtest, exposures, history
+from marketspark.plans.ingest_jobs import refreshed_bars
 from marketspark.session import run_dir
 from marketspark.sources.tables import read_bars, read_table
 
@@ -26,6 +27,14 @@ def adjust_bars_for_actions(spark: SparkSession, base: str) -> DataFrame:
     return history.adjust_for_actions(read_bars(spark, base), read_table(spark, base, "corporate_actions"))
 
 
+def factor_exposures(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly exposure of every equity's adjusted returns to stocks, rates, gold, oil and the dollar."""
+    bars = refreshed_bars(spark, base)
+    equities = read_table(spark, base, "instruments").where("asset_class = 'equity'").selectExpr("ticker AS Ticker")
+    own = bars.join(equities, "Ticker", "left_semi")
+    return exposures.factor_exposures(history.adjust_for_actions(own, read_table(spark, base, "corporate_actions")), bars)
+
+
 def trend_strategy_backtest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Growth of a moving-average strategy per ticker; writes the equity of every date to ``out``."""
     out = out or run_dir(spark, "trend-equity")
