@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.columns import finite
+from marketspark.functions.columns import cumulative, finite
 from marketspark.operators.indicators import per_ticker_features
 from marketspark.operators.ingest import parse_feed, tag_tickers, vendor_bars
 from marketspark.schemas import PRICE_COLUMNS
@@ -58,6 +58,7 @@ def adjust_for_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
     Bars and actions of a ticker share one ordered pass: forwards it finds the last
     close before each action, backwards the product of the factors still to come.
+    Both are running values, so the work grows with the length of a series, not its square.
     An action stands before the bar of its day, which already trades without it.
     """
     prices = [finite(F.col(c)).alias(c) for c in PRICE_COLUMNS]
@@ -65,9 +66,9 @@ def adjust_for_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
     other = actions.select(F.col("ticker").alias("Ticker"), F.col("ex_date").alias("Date"), "kind", "amount", "ratio",
                            F.lit(0).alias("_bar"))
     rows = own.unionByName(other, allowMissingColumns=True)
-    ordered = Window.partitionBy("Ticker").orderBy("Date", "_bar")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    to_come = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    own_rows = Window.partitionBy("Ticker")
+    so_far = cumulative(own_rows.orderBy("Date", "_bar"))
+    to_come = cumulative(own_rows.orderBy(F.desc("Date"), F.desc("_bar")))
     rows = rows.withColumns({"_p": F.last("Close", ignorenulls=True).over(so_far),
                              "_more": F.max("_bar").over(to_come)})
     factor = finite(F.when(F.col("kind") == "split", F.try_divide(F.lit(1.0), F.col("ratio")))

@@ -3,6 +3,7 @@ import numpy as np
 import pandas as pd
 
 from marketspark.operators.exposures import factor_exposures
+from marketspark.operators.history import adjust_for_actions
 from marketspark.plans import history_jobs
 from tests.helpers import bars_df
 
@@ -39,3 +40,11 @@ def test_fits_equal_least_squares(spark):
 def test_job_covers_the_equities(spark, sf0001):
     found = history_jobs.factor_exposures(spark, sf0001).toPandas()
     assert len(found) and found["Ticker"].str.startswith("E").all() and found["r_squared"].dropna().between(0, 1).all()
+
+
+def test_corrections_of_a_series_take_one_pass(spark):
+    """Frames that end at the last row are summed anew for every row, so a series would cost the square of its length."""
+    bars = bars_df(spark, ("A", [8.0, 9.0]))
+    actions = spark.createDataFrame([], "ticker string, ex_date date, kind string, amount double, ratio double")
+    plan = adjust_for_actions(bars, actions)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$" in plan and "unboundedfollowing$" not in plan
