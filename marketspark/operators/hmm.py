@@ -49,7 +49,7 @@ def log_densities(z: np.ndarray, means: np.ndarray, covs: np.ndarray) -> np.ndar
     out = np.empty((t, len(means)))
     for k in range(len(means)):
         chol = np.linalg.cholesky(covs[k])
-        y = np.linalg.solve(chol, (z - means[k]).T)
+        y = np.linalg.inv(chol) @ (z - means[k]).T
         log_det = 2.0 * np.log(np.diag(chol)).sum()
         out[:, k] = -0.5 * (d * _LOG_2PI + log_det + (y * y).sum(axis=0))
     return out
@@ -119,63 +119,62 @@ def log_likelihood(model: GaussianHMM, z: np.ndarray) -> float:
     return forward(model, log_densities(z, model.means, model.covs))[2]
 
 
-def _normalised_products(mats: np.ndarray, reverse: bool = False):
-    """Inclusive running products of a stack of non-negative K x K matrices,
-    by doubling (log2 T batched steps instead of T sequential ones).
-
-    Returns (products scaled to sum 1, log of the scale removed), so that the
-    true product at t is ``exp(log_scale[t]) * products[t]``. Forward products
-    are ``mats[0] @ ... @ mats[t]``; with ``reverse`` they are
-    ``mats[t] @ ... @ mats[T-1]``. ``None`` when a product underflows.
-    """
-    t_len, k, _ = mats.shape
-    total = mats.reshape(t_len, k * k).sum(axis=1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        prod = mats / total[:, None, None]
-        log_scale = np.log(total)
-        off = 1
-        while off < t_len:
-            # pairs (t - off, t): the result lands on the later index going
-            # forward and on the earlier one in reverse
-            step = prod[:-off] @ prod[off:]
-            total = step.reshape(t_len - off, k * k).sum(axis=1)
-            idx = slice(0, t_len - off) if reverse else slice(off, t_len)
-            log_scale[idx] = log_scale[:-off] + log_scale[off:] + np.log(total)
-            np.divide(step, total[:, None, None], out=prod[idx])
-            off *= 2
-    if not np.isfinite(log_scale).all():
-        return None
-    return prod, log_scale
-
-
 def _scan_messages(model: GaussianHMM, b: np.ndarray, after: np.ndarray):
     """Normalised forward and backward messages and the log-likelihood (of the
-    shifted emissions) from running matrix products.
+    shifted emissions), or ``None`` where a message underflows.
 
-    With P_t = A diag(b_t), the forward message is the first row of
-    (1 v^T) P_1 ... P_t (v = pi * b_0; every row is the same), and the
-    backward message is the first column of P_(t+1) ... P_(T-1) u 1^T, where u
-    (``after``) is the message that reaches the last row.
+    The rows are cut into about sqrt(T) runs of equal length. Each run's step
+    matrices A diag(b_t) are multiplied, all runs at once; chaining these
+    products gives the messages at the edges of the runs, and a second pass
+    fills in those between, again for all runs at once. So T rows take about
+    3 sqrt(T) small steps. ``after`` is the message that reaches the last row.
     """
     t_len, k = b.shape
-    steps = model.trans[None, :, :] * b[1:, None, :]
-    first = np.repeat((model.start * b[0])[None, None, :], k, axis=1)
-    fwd = _normalised_products(np.concatenate([first, steps]))
-    bwd = _normalised_products(np.concatenate([steps, np.repeat(after[None, :, None], k, axis=2)]), reverse=True)
-    if fwd is None or bwd is None:
-        return None
-    alpha_m, alpha_log = fwd
-    alpha = alpha_m[:, 0, :]
-    row = alpha.sum(axis=1)
-    if not np.all(row > 0):
-        return None
-    ll = float(alpha_log[-1] + np.log(row[-1]))
-    alpha = alpha / row[:, None]
-    beta = bwd[0][:, :, 0]
-    col = beta.sum(axis=1)
-    if not np.all(col > 0):
+    length = max(1, int(np.ceil(np.sqrt(t_len))))
+    runs = -(-t_len // length)
+    steps = np.empty((runs * length, k, k))
+    steps[:t_len] = model.trans * b[:, None, :]
+    steps[0] = np.diag(b[0])  # no transition leads into the first row
+    steps[t_len:] = np.eye(k)
+    steps = np.ascontiguousarray(steps.reshape(runs, length, k, k).swapaxes(0, 1))
+
+    # products with rows that sum to 1, and the logarithms of what was divided out
+    prod, log_rows = np.repeat(np.eye(k)[None], runs, axis=0), np.zeros((runs, k))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for step in steps:
+            prod = prod @ step
+            total = prod.sum(axis=2)
+            prod /= np.where(total > 0, total, 1.0)[:, :, None]
+            log_rows += np.log(total)
+        entering, leaving = np.empty((runs, k)), np.empty((runs, k))
+        at, back = model.start, after
+        for r in range(runs):
+            entering[r] = at
+            weight = _log(at) + log_rows[r]
+            at = np.exp(weight - weight.max()) @ prod[r]
+            at = at / at.sum()
+        for r in range(runs - 1, -1, -1):
+            leaving[r] = back
+            weight = _log(prod[r] @ back) + log_rows[r]
+            back = np.exp(weight - weight.max())
+            back = back / back.sum()
+
+        alpha, beta, scale = np.empty((length, runs, k)), np.empty((length, runs, k)), np.empty((length, runs))
+        at, back = entering[:, None, :], leaving[:, :, None]
+        for i in range(length):
+            at = at @ steps[i]
+            scale[i] = at.sum(axis=2)[:, 0]
+            at = at / scale[i][:, None, None]
+            alpha[i] = at[:, 0]
+        for i in range(length - 1, -1, -1):
+            back = back / back.sum(axis=1, keepdims=True)
+            beta[i] = back[:, :, 0]
+            back = steps[i] @ back
+        ll = float(np.log(scale.T.ravel()[:t_len]).sum())
+    alpha, beta = (m.swapaxes(0, 1).reshape(-1, k)[:t_len] for m in (alpha, beta))
+    if not (np.isfinite(ll) and np.isfinite(alpha).all() and np.isfinite(beta).all()):
         return None
-    return alpha, beta / col[:, None], ll
+    return alpha, beta, ll
 
 
 def _sequential_messages(model: GaussianHMM, b: np.ndarray, after: np.ndarray):
@@ -202,8 +201,8 @@ def _sequential_messages(model: GaussianHMM, b: np.ndarray, after: np.ndarray):
 
 def expected_counts(model: GaussianHMM, z: np.ndarray, after: np.ndarray | None = None):
     """State posteriors (T x K), expected transition counts (K x K) and the
-    log-likelihood. Messages come from the doubling scan, or from the
-    sequential recursions where a scan product underflows. ``after`` is the
+    log-likelihood. Messages come from the scan over runs of rows, or from the
+    sequential recursions where one underflows there. ``after`` is the
     backward message of rows that follow ``z``, if any do."""
     log_b = log_densities(z, model.means, model.covs)
     b, shift = _scaled_emissions(log_b)
@@ -215,9 +214,9 @@ def expected_counts(model: GaussianHMM, z: np.ndarray, after: np.ndarray | None
     gamma = alpha * beta
     gamma /= gamma.sum(axis=1, keepdims=True)
     # xi_t(i, j) ~ alpha_(t-1)(i) A(i, j) b_t(j) beta_t(j), each t scaled to sum 1
-    pair = alpha[:-1, :, None] * model.trans[None, :, :] * (b[1:] * beta[1:])[:, None, :]
-    total = pair.sum(axis=(1, 2))
-    xi = (pair / np.where(total > 0, total, 1.0)[:, None, None]).sum(axis=0)
+    ahead = b[1:] * beta[1:]
+    total = ((alpha[:-1] @ model.trans) * ahead).sum(axis=1)
+    xi = model.trans * ((alpha[:-1] / np.where(total > 0, total, 1.0)[:, None]).T @ ahead)
     return gamma, xi, ll + float(shift.sum())
 
 

@@ -65,3 +65,13 @@ def test_rank_and_scaler_rules():
     center, scale = hmm.standardise(np.array([[1.0, 7.0], [2.0, 7.0], [3.0, 7.0]]))
     assert center.tolist() == [2.0, 7.0]
     assert scale[0] == pytest.approx(0.816497, abs=1e-6) and scale[1] == 1.0
+
+
+def test_runs_of_rows_keep_unlikely_states_apart():
+    """A state that all rows speak against still has its messages where the series cannot leave it."""
+    b = np.tile([1e-5, 1.0], (400, 1))
+    model = hmm.GaussianHMM(np.array([1.0, 0.0]), np.eye(2), np.zeros((2, 1)), np.ones((2, 1, 1)))
+    got, want = hmm._scan_messages(model, b, np.ones(2)), hmm._sequential_messages(model, b, np.ones(2))
+    assert got is not None
+    np.testing.assert_allclose(got[0], want[0], atol=1e-12)
+    np.testing.assert_allclose(got[2], 400 * np.log(1e-5), rtol=1e-12)
