@@ -6,8 +6,10 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from marketspark import session
 from marketspark.operators.backtest import strategy_summary, trend_equity
 from marketspark.operators.forecasts import labelled_rows, rises_next, split_date
+from marketspark.plans.features import build_features
 from marketspark.plans.forecast_jobs import forecast_volatility, train_trend_model
 from marketspark.plans.ingest_jobs import load_vendor_files
 from marketspark.schemas import MODEL_FEATURES
@@ -106,3 +108,9 @@ def test_compaction_keeps_rows_and_recovers_lost_tickers(spark, tmp_path):
     read_bar_store(spark, store).where("Ticker <> '007'").write.partitionBy("Ticker").parquet(cut)
     compact_store(spark, cut, staging)
     assert sorted(map(str, read_bar_store(spark, cut).collect())) == sorted(map(str, bars.collect()))
+
+
+def test_feature_tasks_stay_bounded_as_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10, raising=False)
+    bars = bars_df(spark, *((t, [1.0, 2.0, 3.0]) for t in map(str, range(100))))
+    assert build_features(bars, check_series=False).rdd.getNumPartitions() == 30
