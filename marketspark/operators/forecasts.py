@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.columns import finite, series_window
 from marketspark.schemas import MODEL_FEATURES
+from marketspark.session import tasks_for_rows
 
 TRAIN_PERCENT = 80
 SEED = 15
@@ -45,8 +46,17 @@ def split_date(rows: DataFrame, percent: int = TRAIN_PERCENT):
         .where("reached").agg(F.min("Date")).first()[0]
 
 
+def in_bounded_parts(training: DataFrame) -> DataFrame:
+    """``training`` in parts of bounded size, in an order that reruns repeat; few rows stay as they are."""
+    parts = tasks_for_rows(training.sparkSession, training.count())
+    return training.repartition(parts, "Ticker", "Date").sortWithinPartitions("Ticker", "Date") if parts else training
+
+
 def fit_forest(training: DataFrame, label: str, depth: int, least_rows: int) -> PipelineModel:
-    """A forest whose ``forecast`` is the mean label of the training rows a row falls in with."""
+    """A forest whose ``forecast`` is the mean label of the training rows a row falls in with.
+
+    Its trees pass over the cached training rows many times, a part of them per task.
+    """
     forest = RandomForestRegressor(featuresCol="inputs", labelCol=label, predictionCol="forecast", numTrees=40,
                                    maxDepth=depth, minInstancesPerNode=least_rows, subsamplingRate=0.7, seed=SEED)
-    return Pipeline(stages=[VectorAssembler(inputCols=MODEL_FEATURES, outputCol="inputs"), forest]).fit(training)
+    return Pipeline(stages=[VectorAssembler(inputCols=MODEL_FEATURES, outputCol="inputs"), forest]).fit(in_bounded_parts(training))

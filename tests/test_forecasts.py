@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketspark import session
+from marketspark.operators import forecasts
 from marketspark.operators.backtest import strategy_summary, trend_equity
 from marketspark.operators.forecasts import labelled_rows, rises_next, split_date
 from marketspark.plans.features import build_features
@@ -110,6 +111,16 @@ def test_compaction_keeps_rows_and_recovers_lost_tickers(spark, tmp_path):
     assert sorted(map(str, read_bar_store(spark, cut).collect())) == sorted(map(str, bars.collect()))
 
 
+def test_training_rows_are_dealt_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
+    rows = bars_df(spark, ("A", [1.0] * 2000)).coalesce(1)
+    seen = []
+    monkeypatch.setattr(forecasts.Pipeline, "fit", lambda self, training: seen.append(training))
+    forecasts.fit_forest(rows, "Close", 2, 1)
+    parts = seen[0].groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 2000 and max(r["count"] for r in parts) < 200
+
+
 def test_feature_tasks_stay_bounded_as_tables_grow(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10, raising=False)
     bars = bars_df(spark, *((t, [1.0, 2.0, 3.0]) for t in map(str, range(100))))
