@@ -103,6 +103,7 @@ def test_compaction_keeps_rows_and_recovers_lost_tickers(spark, tmp_path):
     assert [r["Date"] for r in spark.read.parquet(files[0]).collect()] == [day(0), day(1), day(2)]
     assert compact_store(spark, store, staging).where("files_before > 1").isEmpty()
     assert sorted(glob.glob(f"{store}/*/*.parquet")) == files
+    assert len(glob.glob(f"{staging}/compacted/Ticker=*")) == 0  # staged together, not as a file per ticker
 
     # A store as left by a run that stopped between removing a ticker's old files and placing the new one.
     cut = str(tmp_path / "cut")
