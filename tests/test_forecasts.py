@@ -89,6 +89,19 @@ def test_vendor_files_are_read_by_their_own_headers(spark, tmp_path):
         load_vendor_files(spark, str(tmp_path))
 
 
+def test_one_vendor_file_may_hold_many_deliveries(spark, tmp_path):
+    # made-up vendor files
+    (tmp_path / "even.csv").write_text('source_file,symbol,Date,Close,High,Low,Open,Volume\na/1.csv,007,2024-01-02,1,2,3,4,5\n'
+                                       '"b ""new"", 2\n.csv", ^X\\,2024-01-02,1,2,3,4,5\nb,Y,Date,,,,,\n')
+    (tmp_path / "odd.csv").write_text("Open,High,Low,Close,Date,Volume,symbol,source_file\n4,2,3,1,2024-01-02,5,Z,c\n")
+    rows = load_vendor_files(spark, str(tmp_path)).orderBy("source_file").collect()
+    full = (dt.date(2024, 1, 2), 1.0, 2.0, 3.0, 4.0, 5)
+    assert [tuple(r) for r in rows] == [("a/1.csv", "007", *full), ('b "new", 2\n.csv', " ^X\\", *full), ("c", "Z", *full)]
+    (tmp_path / "nameless.csv").write_text("Date,Close,High,Low,Open,Volume,symbol\n2024-01-02,1,2,3,4,5,Z\n")
+    with pytest.raises(ValueError, match="source_file"):
+        load_vendor_files(spark, str(tmp_path))
+
+
 def test_compaction_keeps_rows_and_recovers_lost_tickers(spark, tmp_path):
     store, staging = str(tmp_path / "bars"), str(tmp_path / "staging")
     bars = bars_df(spark, ("007", [1, 2, None]), ("B/K", [3, 4, 5]), ("C", [6]))
