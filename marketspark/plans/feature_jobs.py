@@ -2,8 +2,7 @@
 
 Each job takes a SparkSession and the folder and returns a DataFrame keyed by
 (Ticker, Date) with one row per stored bar. They all select from the same
-window plan (:func:`per_ticker_features`); Catalyst prunes what a job does not
-select, so a job pays only for its own columns.
+indicators (:func:`per_ticker_features`), computed in one pass over each series.
 """
 
 from __future__ import annotations
